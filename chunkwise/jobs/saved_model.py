@@ -10,11 +10,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chunkwise.jobs.common import dataset_params, keyed, round_counts
+from chunkwise.jobs.common import vector_points as common_vector_points
 from chunkwise.operators import model as model_ops
+from chunkwise.operators.absorb import (accepted_delta, model_frame, radius_of, score_batch,
+                                        summaries_table)
 from chunkwise.operators.scoring import (nearest_cluster, nearest_two, pairwise_distances,
                                          score_points)
+from chunkwise.operators.small import add_summaries, collect_small, summaries_from_rows
 from chunkwise.operators.summary import (merge_summaries, model_arrays, summarize)
 from chunkwise.params import ALPHA
+from chunkwise.plans.bootstrap import max_width
+from chunkwise.plans.chunked import ChunkedRun, cluster_chunks
+from chunkwise.plans.store import RunStore
 from chunkwise.sources import landing, tables
 from chunkwise.sources.vectors import dedup_points
 
@@ -182,3 +190,74 @@ def merge_saved_with(spark: SparkSession, root: str, delta: DataFrame) -> DataFr
     return merge_summaries(base, delta, ["dataset_id", "cluster_id"], _max_dims(spark, root))
 
 
+
+
+# Folding rounds into the saved model ------------------------------------------
+
+def saved_state(spark: SparkSession, root: str) -> dict:
+    """The latest saved summaries as model state keyed by dataset_id.
+
+    Bounded by the number of datasets times their clusters, so it is
+    collected and broadcast back to the points.
+    """
+    snap = latest_model_snapshot(spark, root).select(
+        F.col("dataset_id").alias("key"), "cluster_id", "n", "sum", "sumsq")
+    return summaries_from_rows(collect_small(snap))
+
+
+def absorb_batch(spark: SparkSession, root: str) -> DataFrame:
+    """Round 2 of every vector dataset absorbed into the latest saved summaries.
+
+    The summaries stay frozen while the batch is scored; the updated
+    summaries (accepted points added per cluster) are written as a table.
+    """
+    params = dataset_params(spark, root, "vector")
+    state = {k: v for k, v in saved_state(spark, root).items() if k in params}
+    store = RunStore(spark, "absorb-batch")
+    batch = keyed(common_vector_points(spark, root)).where(F.col("round_id") == 2).select(
+        "key", "point_id", "features")
+    model = model_frame(spark, state, radius_of(params), keys=set(state))
+    scored = store.write(score_batch(batch, model), "scored")
+    updated = add_summaries(state, accepted_delta(scored, max_width(params)))
+    store.write(summaries_table(spark, updated), "summaries")
+    return scored.select(F.col("key").alias("dataset_id"), "point_id",
+                         F.when(F.col("accepted"), F.col("cluster_id")).alias("cluster_id"),
+                         "distance")
+
+
+def fold_rounds(spark: SparkSession, root: str, name: str, sweep: bool) -> ChunkedRun:
+    """Every round of every vector dataset absorbed in order into its latest saved model."""
+    params = dataset_params(spark, root, "vector")
+    state = {k: v for k, v in saved_state(spark, root).items() if k in params}
+    pts = keyed(common_vector_points(spark, root))
+    return cluster_chunks(pts, params, RunStore(spark, name), last_round=round_counts(
+        spark, root), sweep=sweep, initial=state, start_round=1)
+
+
+def absorb_chunk_into_model(spark: SparkSession, root: str) -> DataFrame:
+    """Final summaries after folding every round into the latest saved model."""
+    run = fold_rounds(spark, root, "fold-rounds", sweep=False)
+    params = dataset_params(spark, root, "vector")
+    final = {k: v for k, v in saved_state(spark, root).items() if k in params}
+    final.update(run.final_state)
+    return summaries_table(spark, final).select(
+        F.col("key").alias("dataset_id"), "cluster_id", "n", "sum", "sumsq")
+
+
+def retain_points(spark: SparkSession, root: str) -> DataFrame:
+    """The retained set after every round was folded into the saved model, before the sweep."""
+    run = fold_rounds(spark, root, "retain-points", sweep=False)
+    return run.retained.select(F.col("key").alias("dataset_id"), "point_id", "round_id",
+                               "features")
+
+
+def sweep_retained(spark: SparkSession, root: str) -> DataFrame:
+    """The last, looser pass over the retained set after every round was folded in."""
+    run = fold_rounds(spark, root, "sweep-retained", sweep=True)
+    return run.sweep.select(F.col("key").alias("dataset_id"), "point_id", "label", "distance")
+
+
+def final_assignments(spark: SparkSession, root: str) -> DataFrame:
+    """One label per point id after folding and sweeping: -1 while retained, else the highest."""
+    run = fold_rounds(spark, root, "final-assignments", sweep=True)
+    return run.labels.select(F.col("key").alias("dataset_id"), "point_id", "cluster_id")

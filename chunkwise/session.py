@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,20 +30,32 @@ def build_session(master: str | None = None, app_name: str = "chunkwise",
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     spark = builder.getOrCreate()
-    if checkpoint_dir and not spark.conf.get("spark.checkpoint.dir", None):
-        spark.conf.set("spark.checkpoint.dir", checkpoint_dir)
-        spark.sparkContext.setCheckpointDir(checkpoint_dir)
+    if checkpoint_dir:
+        default_checkpoint_dir(spark, checkpoint_dir)
     return spark
 
 
+def default_checkpoint_dir(spark: SparkSession, path: str) -> str:
+    """Use ``path`` for checkpoints only when the session names no folder of its own."""
+    if not spark.conf.get("spark.checkpoint.dir", None) and \
+            not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(path)
+    return shared_dir(spark)
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, from ``spark.checkpoint.dir``.
 
-    Raises when it is unset: intermediate tables must never land on a
-    machine-local temporary folder.
+    On a cluster it raises when the setting is absent: intermediate tables
+    must never land on a machine-local temporary folder.  A local-mode
+    session without one gets a fresh temporary folder.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
+    path = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not path and spark.sparkContext.master.startswith("local"):
+        # A single-machine session has no shared storage to name: its own
+        # temporary folder is as safe as any, and it is made fresh per session.
+        path = tempfile.mkdtemp(prefix="chunkwise-")
+        spark.sparkContext.setCheckpointDir(path)
         path = spark.sparkContext.getCheckpointDir()
     if not path:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")

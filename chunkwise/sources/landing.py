@@ -69,7 +69,9 @@ def arrival_order(files: DataFrame) -> DataFrame:
 
     ``arrival_rank`` orders by (modified_at, path); ``effective_round`` is the
     largest chunk round delivered up to and including the file; ``late``
-    marks files that arrive after a file of a later chunk.
+    marks files modified after some file of a later chunk.  Lateness needs
+    only the earliest modification time of every later chunk, a per-chunk
+    table, so no pairs of files are formed.
     """
     f = data_files(files)
     order = [F.col("modified_at"), F.col("path").cast("binary")]
@@ -77,12 +79,14 @@ def arrival_order(files: DataFrame) -> DataFrame:
     ranked = f.withColumn("arrival_rank", F.row_number().over(w).cast("int")).withColumn(
         "effective_round", F.max("chunk_round").over(
             w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).cast("int"))
-    earliest_later = (f.alias("a").join(f.alias("b"), (F.col("a.dataset_id") == F.col("b.dataset_id"))
-                                        & (F.col("b.chunk_round") > F.col("a.chunk_round"))
-                                        & (F.col("b.modified_at") < F.col("a.modified_at")),
-                                        "left_semi").select("file_id", F.lit(True).alias("late")))
-    return ranked.join(earliest_later, "file_id", "left").withColumn(
-        "late", F.coalesce(F.col("late"), F.lit(False)))
+    per_chunk = f.groupBy("dataset_id", "chunk_round").agg(F.min("modified_at").alias("_first"))
+    later = Window.partitionBy("dataset_id").orderBy(F.desc("chunk_round")).rowsBetween(
+        Window.unboundedPreceding, -1)
+    per_chunk = per_chunk.withColumn("_later_first", F.min("_first").over(later)).select(
+        "dataset_id", "chunk_round", "_later_first")
+    return ranked.join(per_chunk, ["dataset_id", "chunk_round"], "left").withColumn(
+        "late", F.coalesce(F.col("_later_first") < F.col("modified_at"), F.lit(False))
+    ).drop("_later_first")
 
 
 def landing_lines(files: DataFrame, lines: DataFrame) -> DataFrame:
