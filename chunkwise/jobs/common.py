@@ -51,3 +51,35 @@ def keyed(points: DataFrame, key: str = "dataset_id") -> DataFrame:
 
 def dims_of(spark: SparkSession, root: str) -> DataFrame:
     return F.broadcast(tables.datasets(spark, root).select("dataset_id", "dims"))
+
+
+# Reference SQL (DuckDB) shared by the tests of the jobs ---------------------------
+
+# Valid vector rows and one reading per (dataset, round, id): the highest seq wins.
+DEDUP_POINTS_CTE = """
+valid AS (
+  SELECT v.dataset_id, v.round_id, v.point_id, v.seq, v.features
+  FROM vectors v JOIN datasets d USING (dataset_id)
+  WHERE v.features IS NOT NULL AND len(v.features) = d.dims
+    AND len(list_filter(v.features, lambda x: x IS NULL OR NOT isfinite(x))) = 0
+),
+dedup AS (
+  SELECT dataset_id, round_id, point_id, max(seq) AS seq, arg_max(features, seq) AS features
+  FROM valid GROUP BY dataset_id, round_id, point_id
+)"""
+
+# The latest saved version of every dataset's model, copies collapsed, with moments.
+SNAPSHOT_CTE = """
+latest AS (SELECT dataset_id, max(version) AS version FROM cluster_models GROUP BY dataset_id),
+snap AS (
+  SELECT DISTINCT m.dataset_id, m.version, m.cluster_id, m.n, m.sum, m.sumsq,
+         CAST(m.saved_at AS TIMESTAMP) AS saved_at
+  FROM cluster_models m JOIN latest l USING (dataset_id, version)
+),
+mom AS (
+  SELECT dataset_id, cluster_id, n,
+         list_transform(sum, lambda s: s / n) AS mean,
+         list_transform(range(1, len(sum) + 1), lambda i:
+             sqrt(greatest(0.0, sumsq[i] / n - (sum[i] / n) * (sum[i] / n)))) AS sigma
+  FROM snap
+)"""

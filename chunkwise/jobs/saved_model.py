@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chunkwise.jobs.common import dataset_params, keyed, round_counts
+from chunkwise.jobs.common import (DEDUP_POINTS_CTE, SNAPSHOT_CTE, dataset_params, keyed,
+                                   round_counts)
 from chunkwise.jobs.common import vector_points as common_vector_points
 from chunkwise.operators import model as model_ops
 from chunkwise.operators.absorb import (accepted_delta, model_frame, radius_of, score_batch,
@@ -261,3 +262,108 @@ def final_assignments(spark: SparkSession, root: str) -> DataFrame:
     """One label per point id after folding and sweeping: -1 while retained, else the highest."""
     run = fold_rounds(spark, root, "final-assignments", sweep=True)
     return run.labels.select(F.col("key").alias("dataset_id"), "point_id", "cluster_id")
+
+
+# Reference SQL (DuckDB) stating what the saved-model jobs return ------------------
+
+LATEST_MODEL_SNAPSHOT_SQL = f"WITH {SNAPSHOT_CTE} SELECT * FROM snap"
+
+CLUSTER_MOMENTS_SQL = f"WITH {SNAPSHOT_CTE} SELECT * FROM mom"
+
+
+def _pairwise_sql(term: str) -> str:
+    return f"""WITH {DEDUP_POINTS_CTE}, {SNAPSHOT_CTE},
+pairs AS (
+  SELECT p.dataset_id, p.round_id, p.point_id, m.cluster_id, p.features,
+         list_sum(list_transform(range(1, len(p.features) + 1), lambda i: {term})) AS s
+  FROM dedup p JOIN mom m USING (dataset_id)
+)"""
+
+
+EUCLIDEAN_TERM = "(p.features[i] - m.mean[i]) * (p.features[i] - m.mean[i])"
+MANHATTAN_TERM = "abs(p.features[i] - m.mean[i])"
+MAHALANOBIS_TERM = ("((p.features[i] - m.mean[i]) / greatest(0.000001, m.sigma[i])) * "
+                    "((p.features[i] - m.mean[i]) / greatest(0.000001, m.sigma[i]))")
+
+EUCLIDEAN_DISTANCES_SQL = _pairwise_sql(EUCLIDEAN_TERM) + \
+    " SELECT dataset_id, round_id, point_id, cluster_id, sqrt(s) AS distance FROM pairs"
+MANHATTAN_DISTANCES_SQL = _pairwise_sql(MANHATTAN_TERM) + \
+    " SELECT dataset_id, round_id, point_id, cluster_id, sqrt(s) AS distance FROM pairs"
+MAHALANOBIS_DISTANCES_SQL = _pairwise_sql(MAHALANOBIS_TERM) + \
+    " SELECT dataset_id, round_id, point_id, cluster_id, sqrt(s) AS distance FROM pairs"
+
+NEAREST_CENTER_SQL = _pairwise_sql(MANHATTAN_TERM) + """
+SELECT dataset_id, round_id, point_id, cluster_id, sqrt(s) AS distance FROM pairs
+QUALIFY row_number() OVER (PARTITION BY dataset_id, round_id, point_id
+                           ORDER BY s, cluster_id) = 1"""
+
+SCORE_WITH_SAVED_MODEL_SQL = _pairwise_sql(MAHALANOBIS_TERM) + """
+SELECT p.dataset_id, p.round_id, p.point_id, p.cluster_id, sqrt(p.s) AS distance,
+       sqrt(p.s) < 4 * sqrt(d.dims) AS accepted
+FROM pairs p JOIN datasets d USING (dataset_id)
+QUALIFY row_number() OVER (PARTITION BY p.dataset_id, p.round_id, p.point_id
+                           ORDER BY p.s, p.cluster_id) = 1"""
+
+NEAREST_SUMMARY_MARGIN_SQL = _pairwise_sql(MAHALANOBIS_TERM) + """,
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY dataset_id, round_id, point_id
+                               ORDER BY s, cluster_id) AS r
+  FROM pairs
+)
+SELECT dataset_id, round_id, point_id,
+       max(cluster_id) FILTER (WHERE r = 1) AS best_cluster,
+       max(sqrt(s)) FILTER (WHERE r = 1) AS best_distance,
+       max(cluster_id) FILTER (WHERE r = 2) AS second_cluster,
+       max(sqrt(s)) FILTER (WHERE r = 2) AS second_distance
+FROM ranked GROUP BY dataset_id, round_id, point_id"""
+
+CENTER_SEPARATION_SQL = f"""WITH {SNAPSHOT_CTE}
+SELECT a.dataset_id, a.cluster_id AS cluster_a, b.cluster_id AS cluster_b,
+       sqrt(list_sum(list_transform(range(1, len(a.mean) + 1), lambda i:
+           (a.mean[i] - b.mean[i]) * (a.mean[i] - b.mean[i])))) AS distance
+FROM mom a JOIN mom b ON a.dataset_id = b.dataset_id AND a.cluster_id < b.cluster_id"""
+
+MODEL_VERSION_DRIFT_SQL = """WITH rows AS (SELECT DISTINCT dataset_id, version, cluster_id, n, sum
+                                           FROM cluster_models),
+versions AS (
+  SELECT dataset_id, version,
+         lag(version) OVER (PARTITION BY dataset_id ORDER BY version) AS prev_version
+  FROM (SELECT DISTINCT dataset_id, version FROM rows)
+)
+SELECT c.dataset_id, c.version, c.cluster_id, p.n AS prev_n, c.n,
+       sqrt(list_sum(list_transform(range(1, len(c.sum) + 1), lambda i:
+           (c.sum[i] / c.n - p.sum[i] / p.n) * (c.sum[i] / c.n - p.sum[i] / p.n)))) AS mean_shift
+FROM rows c JOIN versions v USING (dataset_id, version)
+JOIN rows p ON p.dataset_id = c.dataset_id AND p.version = v.prev_version
+           AND p.cluster_id = c.cluster_id"""
+
+ROUND_DRIFT_MONITOR_SQL = f"""WITH scored AS ({SCORE_WITH_SAVED_MODEL_SQL})
+SELECT dataset_id, round_id, count(*) AS n_points,
+       count(*) FILTER (WHERE NOT accepted) AS n_rejected,
+       count(*) FILTER (WHERE NOT accepted) / count(*) AS rejected_share,
+       avg(distance) AS mean_distance
+FROM scored GROUP BY dataset_id, round_id"""
+
+CLUSTER_RADIUS_REPORT_SQL = f"""WITH scored AS ({SCORE_WITH_SAVED_MODEL_SQL}),
+clusters AS ({LATEST_MODEL_SNAPSHOT_SQL})
+SELECT c.dataset_id, c.cluster_id,
+       count(s.point_id) FILTER (WHERE s.accepted) AS n_accepted,
+       count(s.point_id) FILTER (WHERE NOT s.accepted) AS n_rejected,
+       avg(s.distance) FILTER (WHERE s.accepted) AS mean_distance,
+       max(s.distance) FILTER (WHERE s.accepted) AS max_distance
+FROM clusters c LEFT JOIN scored s USING (dataset_id, cluster_id)
+GROUP BY c.dataset_id, c.cluster_id"""
+
+SUMMARIZE_CLUSTERS_SQL = _pairwise_sql(MANHATTAN_TERM) + """,
+members AS (
+  SELECT dataset_id, cluster_id, features FROM pairs
+  QUALIFY row_number() OVER (PARTITION BY dataset_id, round_id, point_id
+                             ORDER BY s, cluster_id) = 1
+),
+ex AS (SELECT dataset_id, cluster_id, i, features[i] AS x
+       FROM members, range(1, len(features) + 1) t(i))
+SELECT dataset_id, cluster_id, max(n)::BIGINT AS n,
+       list(s ORDER BY i) AS sum, list(q ORDER BY i) AS sumsq
+FROM (SELECT dataset_id, cluster_id, i, count(*) AS n, sum(x) AS s, sum(x * x) AS q
+      FROM ex GROUP BY ALL)
+GROUP BY dataset_id, cluster_id"""
