@@ -65,6 +65,52 @@ def _round_rows(scored: DataFrame) -> DataFrame:
         F.when(~acc, F.col("features")).alias("features"))
 
 
+def absorb_round(batch: DataFrame, state: Summaries, radius: dict[int, float], width: int,
+                 store: RunStore, name: str) -> tuple[DataFrame, Summaries]:
+    """Score one round of points against frozen summaries, then merge the accepted points.
+
+    Returns the round's rows (label, or null and features when rejected) and
+    the updated state.  The scored round is written to ``store`` so the
+    summaries and the rows come from one pass over the points.
+    """
+    keys = {k for k, v in state.items() if v}
+    model = model_frame(batch.sparkSession, state, radius, keys=keys)
+    scored = store.write(score_batch(batch, model), name)
+    return _round_rows(scored), add_summaries(state, accepted_delta(scored, width))
+
+
+def sweep_retained_set(retained: DataFrame, state: Summaries, params: dict, width: int,
+                       store: RunStore, name: str = "swept") -> tuple[DataFrame, Summaries]:
+    """The last pass over the retained set with the looser ``final_alpha`` radius.
+
+    Returns ``key, point_id, round_id, label (-1 when still retained), distance``
+    and the state with the swept-in points added.
+    """
+    final_model = model_frame(retained.sparkSession, state, radius_of(params, "final_alpha"))
+    swept = store.write(score_batch(retained, final_model), name)
+    rows = swept.select("key", "point_id", "round_id",
+                        F.when(F.col("accepted"), F.col("cluster_id")).otherwise(
+                            F.lit(-1)).alias("label"), "distance")
+    return rows, add_summaries(state, accepted_delta(swept, width))
+
+
+def final_labels(rounds: DataFrame, sweep_rows: DataFrame) -> DataFrame:
+    """One label per id: -1 if still retained after the sweep, else the highest label."""
+    votes = rounds.where(F.col("label").isNotNull()).select("key", "point_id", "label") \
+        .unionByName(sweep_rows.select("key", "point_id", "label"))
+    return votes.groupBy("key", "point_id").agg(
+        F.when(F.min("label") == -1, F.lit(-1)).otherwise(F.max("label")).cast("int")
+        .alias("cluster_id"))
+
+
+def upsert_retained(rejected: DataFrame) -> DataFrame:
+    """The retained set from rejected copies: one row per id, the latest round wins."""
+    latest = F.max(F.struct("round_id", "features")).alias("_r")
+    return rejected.groupBy("key", "point_id").agg(latest).select(
+        "key", "point_id", F.col("_r.round_id").alias("round_id"),
+        F.col("_r.features").alias("features"))
+
+
 def cluster_chunks(points: DataFrame, params: dict[int, ClusterParams], store: RunStore,
                    last_round: dict[int, int] | None = None, sweep: bool = True,
                    initial: Summaries | None = None, start_round: int = 1) -> ChunkedRun:
@@ -111,10 +157,8 @@ def cluster_chunks(points: DataFrame, params: dict[int, ClusterParams], store: R
         due = [k for k, b in boot_round.items() if b < r and span[k][1] >= r]
         if due:
             batch = pts.where((F.col("round_id") == r) & F.col("key").isin(due))
-            model = model_frame(spark, state, radius, keys=set(due))
-            scored = store.write(score_batch(batch, model), f"scored_round_{r}")
-            round_tables.append(_round_rows(scored))
-            state = add_summaries(state, accepted_delta(scored, width))
+            rows, state = absorb_round(batch, state, radius, width, store, f"scored_round_{r}")
+            round_tables.append(rows)
         state_after[r] = {k: dict(v) for k, v in state.items()}
 
     rounds = _union(round_tables) if round_tables else spark.createDataFrame(
@@ -122,30 +166,17 @@ def cluster_chunks(points: DataFrame, params: dict[int, ClusterParams], store: R
             "distance DOUBLE, features ARRAY<DOUBLE>")
 
     # Retained set: every rejected copy, upserted by id (the latest round wins).
-    latest = F.max(F.struct("round_id", "features")).alias("_r")
-    retained = store.write(
-        rounds.where(F.col("label").isNull()).groupBy("key", "point_id").agg(latest).select(
-            "key", "point_id", F.col("_r.round_id").alias("round_id"),
-            F.col("_r.features").alias("features")), "retained")
+    retained = store.write(upsert_retained(rounds.where(F.col("label").isNull())), "retained")
 
     if sweep:
-        final_model = model_frame(spark, state, radius_of(active, "final_alpha"))
-        swept = store.write(score_batch(retained, final_model), "swept")
-        final_state = add_summaries(state, accepted_delta(swept, width))
-        sweep_rows = swept.select("key", "point_id", "round_id",
-                                  F.when(F.col("accepted"), F.col("cluster_id")).otherwise(
-                                      F.lit(-1)).alias("label"), "distance")
+        sweep_rows, final_state = sweep_retained_set(retained, state, active, width, store)
     else:
         final_state = state
         sweep_rows = retained.select("key", "point_id", "round_id",
                                      F.lit(-1).alias("label"), F.lit(None).cast("double")
                                      .alias("distance"))
 
-    votes = rounds.where(F.col("label").isNotNull()).select("key", "point_id", "label") \
-        .unionByName(sweep_rows.select("key", "point_id", "label"))
-    labels = votes.groupBy("key", "point_id").agg(
-        F.when(F.min("label") == -1, F.lit(-1)).otherwise(F.max("label")).cast("int")
-        .alias("cluster_id"))
+    labels = final_labels(rounds, sweep_rows)
 
     report = _report(spark, rounds, sweep_rows, state_after, final_state, boot_round, span,
                      last_round or {}, sweep)

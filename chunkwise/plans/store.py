@@ -38,13 +38,9 @@ class RunStore:
         if partition_by:
             w = w.partitionBy(*partition_by)
         w.parquet(self.path(name))
-        return self.read(name)
+        # Read back with the written schema: an empty table has no file to infer it from.
+        return self.read(name, df.schema)
 
-    def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
-
-    def exists(self, name: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        jsc = self.spark.sparkContext._jsc
-        p = jvm.org.apache.hadoop.fs.Path(self.path(name))
-        return p.getFileSystem(jsc.hadoopConfiguration()).exists(p)
+    def read(self, name: str, schema=None) -> DataFrame:
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return reader.parquet(self.path(name))
