@@ -20,6 +20,8 @@ from chunkwise.plans.bootstrap import Bootstrap
 from chunkwise.plans.chunked import ChunkedRun, cluster_chunks
 from chunkwise.plans.store import RunStore
 from chunkwise.sources import tables
+from chunkwise.sources.sinks import (read_assignments, read_round_report, write_assignments,
+                                     write_round_report)
 
 K_SWEEP = range(2, 17)  # numbers of clusters tried by the k sweep
 
@@ -181,6 +183,23 @@ def round_report(spark: SparkSession, root: str) -> DataFrame:
     return _ds(run_vector_chunks(spark, root, "round-report").report)
 
 
+def export_assignments_json(spark: SparkSession, root: str, shards: int | None = None
+                            ) -> DataFrame:
+    """Final labels written as JSON objects per dataset and shard, read back."""
+    run = run_vector_chunks(spark, root, "export-json")
+    path = run.bootstrap.store.path("labels_json")
+    write_assignments(_ds(run.labels), path, shards)
+    return read_assignments(spark, path)
+
+
+def export_round_report_csv(spark: SparkSession, root: str) -> DataFrame:
+    """The round report written as one CSV file with a header per dataset, read back."""
+    run = run_vector_chunks(spark, root, "export-csv")
+    path = run.bootstrap.store.path("report_csv")
+    write_round_report(_ds(run.report), path)
+    return read_round_report(spark, path)
+
+
 def cluster_text_chunks(spark: SparkSession, root: str) -> DataFrame:
     """Final label of every text point id, rounds numbered by chunk folder."""
     return _ds(run_text_chunks(spark, root).labels)
