@@ -26,8 +26,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chunkwise.operators.absorb import (accepted_delta, model_frame, radius_of, score_batch,
-                                        summaries_table)
+from chunkwise.operators.absorb import accepted_delta, model_frame, radius_of, score_batch
 from chunkwise.operators.small import Summaries, add_summaries, collect_small, local_frame
 from chunkwise.params import ClusterParams
 from chunkwise.plans.bootstrap import Bootstrap, max_width
@@ -180,12 +179,12 @@ def cluster_chunks(points: DataFrame, params: dict[int, ClusterParams], store: R
 
     report = _report(spark, rounds, sweep_rows, state_after, final_state, boot_round, span,
                      last_round or {}, sweep)
-    history = None
-    for r, st in sorted(state_after.items()):
-        t = summaries_table(spark, {k: v for k, v in st.items() if v}, {"round_id": r})
-        history = t if history is None else history.unionByName(t)
-    if history is None:
-        history = summaries_table(spark, {}, {"round_id": 0})
+    history = spark.createDataFrame(
+        [(k, r, cid, n, sm, sq) for r, st in sorted(state_after.items())
+         for k, cl in sorted(st.items()) if r >= boot_round.get(k, 0)
+         for cid, (n, sm, sq) in sorted(cl.items())],
+        "key BIGINT, round_id INT, cluster_id INT, n BIGINT, sum ARRAY<DOUBLE>, "
+        "sumsq ARRAY<DOUBLE>")
     history = store.write(history, "summaries")
     return ChunkedRun(labels=labels, report=report, summaries=history, rounds=rounds,
                       retained=retained, sweep=sweep_rows, bootstrap=boot,

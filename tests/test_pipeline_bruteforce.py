@@ -12,7 +12,6 @@ import statistics
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from chunkwise.params import ClusterParams, iteration_budget, seed_count
 from chunkwise.plans.chunked import cluster_chunks
