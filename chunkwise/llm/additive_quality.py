@@ -147,6 +147,13 @@ def score(documents: DataFrame, model: AdditiveModel) -> DataFrame:
     return by_batch(documents.select("doc_id", "text"), model.score, "score double")
 
 
+def good_documents(documents: DataFrame, model: AdditiveModel, good_from: float = 0.3) -> DataFrame:
+    """The documents that score ``good_from`` or more, with their own columns."""
+    own = documents.columns
+    scored = by_batch(documents, model.score, "_quality_score double", keep_text=True)
+    return scored.filter(F.col("_quality_score") >= good_from).select(*own)
+
+
 def scored_documents(spark: SparkSession, folder: str, good_from: float = 0.3) -> DataFrame:
     """The quality of every document, by a model learned from four fifths of the labels."""
     documents, out = read(spark, folder, "documents"), held_out(0, 5)

@@ -23,6 +23,7 @@ import pyarrow as pa
 import regex
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import ArrayType, IntegerType
 
 from chunkwise.llm.tables import read
 
@@ -179,7 +180,7 @@ def codec(path: str) -> Codec:
 
 def encode(documents: DataFrame, path: str) -> DataFrame:
     """Adds ``ids``, the BPE ids of ``text``, to every document."""
-    schema = documents.drop("ids").schema.add("ids", "array<int>")
+    schema = documents.drop("ids").schema.add("ids", ArrayType(IntegerType()))
     names = [f.name for f in schema]
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

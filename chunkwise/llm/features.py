@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 ROWS = 512
 
 
-def by_batch(rows: DataFrame, score: Callable[[list[str | None]], list[pa.Array]], schema: str) -> DataFrame:
+def by_batch(rows: DataFrame, score: Callable[[list[str | None]], list[pa.Array]], schema: str,
+             keep_text: bool = False) -> DataFrame:
     """Adds the columns of ``schema``, computed from ``text`` by batches, to the other columns."""
-    kept = [c for c in rows.columns if c != "text"]
+    kept = [c for c in rows.columns if c != "text" or keep_text]
     names = kept + [part.split()[0] for part in schema.split(", ")]
-    fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema if f.name != "text"]
+    fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema if f.name in kept]
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -22,11 +22,16 @@ from chunkwise.llm.tables import read
 
 DIMENSIONS = 4096
 _LETTER = re.compile(r"[^\W\d_]")
+#: Bytes of wide characters and ASCII letters stay, all others separate words.
+_LETTERS = np.array([b if b > 127 or chr(b).isalpha() else 32 for b in range(256)], np.uint8)
 
 
 def trigrams(text: str | None) -> np.ndarray:
-    """How often each hashed trigram of the lower-cased bytes occurs."""
-    raw = np.frombuffer(f" {(text or '').lower()} ".encode(), np.uint8).astype(np.uint32)
+    """How often each hashed trigram of bytes occurs, in lower case and with one space between words."""
+    raw = _LETTERS[np.frombuffer(f" {(text or '').lower()} ".encode(), np.uint8)]
+    raw = raw[np.concatenate([[True], (raw[1:] != 32) | (raw[:-1] != 32)])].astype(np.uint32)
+    if len(raw) < 3:
+        return np.zeros(DIMENSIONS, np.int64)
     codes = (raw[:-2] * 65536 + raw[1:-1] * 256 + raw[2:]) * np.uint32(2654435761) >> np.uint32(20)
     return np.bincount(codes, minlength=DIMENSIONS)
 
