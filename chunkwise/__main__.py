@@ -16,7 +16,7 @@ from chunkwise.jobs.common import dataset_params, keyed, round_counts, vector_po
 from chunkwise.plans.chunked import cluster_chunks
 from chunkwise.plans.store import RunStore
 from chunkwise.sources import landing, tables
-from chunkwise.sources.sinks import write_assignments, write_round_report
+from chunkwise.sources.sinks import SHARDS, write_assignments, write_round_report
 
 
 def _params(spark, args, fmt):
@@ -37,7 +37,7 @@ def main(argv=None) -> None:
     ap.add_argument("--k", type=int, help="number of clusters (default: the catalog's)")
     ap.add_argument("--labels", required=True, help="output folder for JSON labels")
     ap.add_argument("--report", required=True, help="output folder for the CSV report")
-    ap.add_argument("--shards", type=int, help="JSON objects per dataset (default: by size)")
+    ap.add_argument("--shards", type=int, default=SHARDS, help="JSON objects per dataset")
     args = ap.parse_args(argv)
     spark = SparkSession.builder.appName("chunkwise").getOrCreate()
     catalog = tables.datasets(spark, args.tables)

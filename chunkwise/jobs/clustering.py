@@ -20,7 +20,7 @@ from chunkwise.plans.bootstrap import Bootstrap
 from chunkwise.plans.chunked import ChunkedRun, cluster_chunks
 from chunkwise.plans.store import RunStore
 from chunkwise.sources import tables
-from chunkwise.sources.sinks import (read_assignments, read_round_report, write_assignments,
+from chunkwise.sources.sinks import (SHARDS, read_assignments, read_round_report, write_assignments,
                                      write_round_report)
 
 K_SWEEP = range(2, 17)  # numbers of clusters tried by the k sweep
@@ -135,17 +135,16 @@ def choose_k_sweep(spark: SparkSession, root: str) -> DataFrame:
     runs = sample.withColumn("k", F.explode(F.array(*[F.lit(k) for k in ks]))).select(
         (F.col("key") * 100 + F.col("k")).alias("key"), "point_id", "hash", "features")
     runs = b.store.write(runs, "k_sweep_sample")
-    counts, budgets, bounds = {}, {}, {}
+    counts, budgets = {}, {}
     for ds, n in sizes.items():
         p = b.params[ds]
         for k in ks:
             key = ds * 100 + k
             counts[key] = seed_count(k, p.seed_factor, n)
             budgets[key] = iteration_budget(p.dims, n, k)
-            bounds[key] = n
     seeds = farthest_first_seeds(runs, counts)
     initial = {k: {i: c for i, (_, c) in enumerate(s)} for k, s in seeds.items()}
-    km = kmedians(runs, initial, budgets, group_bound=bounds)
+    km = kmedians(runs, initial, budgets)
     cen = centers_frame(spark, km.centers).groupBy("key").agg(F.array_sort(F.collect_list(
         F.struct("cluster_id", "center"))).alias("clusters"))
     m = assign(runs, cen)
@@ -183,8 +182,7 @@ def round_report(spark: SparkSession, root: str) -> DataFrame:
     return _ds(run_vector_chunks(spark, root, "round-report").report)
 
 
-def export_assignments_json(spark: SparkSession, root: str, shards: int | None = None
-                            ) -> DataFrame:
+def export_assignments_json(spark: SparkSession, root: str, shards: int = SHARDS) -> DataFrame:
     """Final labels written as JSON objects per dataset and shard, read back."""
     run = run_vector_chunks(spark, root, "export-json")
     path = run.bootstrap.store.path("labels_json")

@@ -42,8 +42,11 @@ def file_listing_rounds(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quarantine_bad_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Non-blank lines that cannot become a point, with the first reason."""
-    return landing.quarantine_lines(*_inputs(spark, root))
+    """Non-blank lines that cannot become a point, with the first reason.
+
+    Returns the quarantine table that ingestion writes next to the points table.
+    """
+    return ingest(*_inputs(spark, root), RunStore(spark, "ingest"))["quarantine"]
 
 
 def stream_arrival_order(spark: SparkSession, root: str) -> DataFrame:

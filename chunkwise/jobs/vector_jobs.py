@@ -62,11 +62,11 @@ def late_vector_rows(spark: SparkSession, root: str) -> DataFrame:
 def approx_distinct_ids_per_round(spark: SparkSession, root: str) -> DataFrame:
     """HyperLogLog++ estimate of distinct point ids per dataset and round, next to exact rows."""
     v = tables.vectors(spark, root).select("seq", "dataset_id", "round_id", "point_id")
-    g = v.groupBy("dataset_id", "round_id").agg(
-        F.count_distinct("seq").alias("n_rows"),
-        F.approx_count_distinct("point_id", DISTINCT_RSD).alias("approx_ids"))
-    return g.select("dataset_id", "round_id", F.col("n_rows").cast("bigint"),
-                    F.col("approx_ids").cast("bigint"))
+    # Apart, since next to a distinct count every row would carry a sketch of its own.
+    ids = v.groupBy("dataset_id", "round_id").agg(
+        F.approx_count_distinct("point_id", DISTINCT_RSD).cast("bigint").alias("approx_ids"))
+    rows = v.groupBy("dataset_id", "round_id").agg(F.count_distinct("seq").cast("bigint").alias("n_rows"))
+    return rows.join(ids, ["dataset_id", "round_id"]).select("dataset_id", "round_id", "n_rows", "approx_ids")
 
 
 def approx_feature_profile(spark: SparkSession, root: str) -> DataFrame:

@@ -88,14 +88,12 @@ def _center_arrays(frame: DataFrame) -> DataFrame:
 
 
 def kmedians(sample: DataFrame, initial: Centers, budgets: dict[int, int],
-             with_trace: bool = False, group_bound: dict[int, int] | None = None
-             ) -> KMediansResult:
+             with_trace: bool = False) -> KMediansResult:
     """k-medians: L1 assignment, then coordinate-wise exact median update.
 
     ``sample`` has ``key, point_id, features`` and should be persisted.
     ``budgets[key]`` is the model's iteration count T.  Empty clusters keep
-    their center.  ``group_bound[key]`` is the model's sample size, an upper
-    limit on any cluster's size that lets small clusters use a direct median.
+    their center.
     """
     spark: SparkSession = sample.sparkSession
     current = {k: dict(v) for k, v in initial.items()}
@@ -130,8 +128,7 @@ def kmedians(sample: DataFrame, initial: Centers, budgets: dict[int, int],
                 trace[int(r["key"])].append((t, float(r["cost"]),
                                              None if r["moved"] is None else int(r["moved"])))
         coords = exploded_coordinates(assigned, ["key", "cluster_id"])
-        bound = max((group_bound or {}).get(k, 1 << 62) for k in active)
-        med = exact_median(coords, ["key", "cluster_id", "dim"], bound=bound)
+        med = exact_median(coords, ["key", "cluster_id", "dim"])
         updated: Centers = {k: dict(current[k]) for k in active}
         per_cluster: dict[tuple, dict[int, float]] = {}
         for r in collect_small(med):

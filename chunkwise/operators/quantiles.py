@@ -8,8 +8,8 @@ task.  Here the exact median is found by selection in two distributed passes:
    the middle ranks (``percentile_approx``, bounded memory, partial
    aggregation);
 2. per group, the number of values below ``lo`` and the distinct values in
-   ``[lo, hi]`` with their counts.  The bracket spans a few ten-thousandths
-   of the group's ranks, so this stays small however large the group is.
+   ``[lo, hi]`` with their counts.  The bracket spans less than a thousandth
+   of the group's ranks.
 
 A running count over the bracket's values then picks the values at the
 middle ranks; an even count averages the two middle values.  If a bracket
@@ -22,27 +22,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 ACCURACY = 10000  # GK rank error of the bracket: at most n / ACCURACY
-# Groups proven to hold at most this many values use Spark's exact median
-# directly: its buffer then stays small enough for one task.
-DIRECT_MEDIAN_ROWS = 1_000_000
 
 
 def exact_median(values: DataFrame, group_cols: list[str], value: str = "value",
-                 accuracy: int = ACCURACY, bound: int | None = None) -> DataFrame:
+                 accuracy: int = ACCURACY) -> DataFrame:
     """``group_cols..., n, median``: the exact median of ``value`` per group.
 
     Null values are ignored.  The median of an even count is the mean of the
-    two middle values.  ``bound``, when given, is a proven upper limit on the
-    number of values of any group; small enough groups skip the bracket.  Callers group by (model, [cluster,] coordinate), so
-    the per-group bracket table is bounded by models x k x d rows and is
-    broadcast.
+    two middle values.  Callers group by (model, [cluster,] coordinate), so the
+    per-group bracket table is bounded by models x k x d rows and is broadcast.
     """
     slack = 4.0 / accuracy
     v = values.select(*group_cols, F.col(value).alias("_v")).where(F.col("_v").isNotNull())
-    if bound is not None and bound <= DIRECT_MEDIAN_ROWS:
-        # ``bound`` is a proven upper limit on the size of every group.
-        return v.groupBy(*group_cols).agg(F.count(F.lit(1)).cast("bigint").alias("n"),
-                                          F.median("_v").cast("double").alias("median"))
     bracket = v.groupBy(*group_cols).agg(
         F.count(F.lit(1)).alias("n"),
         F.percentile_approx("_v", [max(0.0, 0.5 - slack), min(1.0, 0.5 + slack)],

@@ -132,7 +132,7 @@ class Bootstrap:
         if "km" not in self._cache:
             initial = {k: {i: c for i, (_, c) in enumerate(s)} for k, s in self.seeds().items()}
             self._cache["km"] = kmedians(self.sample(), initial, self.budgets(),
-                                         with_trace=self.trace, group_bound=self.sample_sizes())
+                                         with_trace=self.trace)
         return self._cache["km"]
 
     def memberships(self) -> DataFrame:

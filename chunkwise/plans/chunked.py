@@ -26,8 +26,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chunkwise.operators.absorb import accepted_delta, model_frame, radius_of, score_batch
-from chunkwise.operators.small import Summaries, add_summaries, collect_small, local_frame
+from chunkwise.operators.absorb import accepted_delta, model_frame, radius_of, score_batch, summaries_table
+from chunkwise.operators.small import (SUMMARY_SCHEMA, Summaries, add_summaries, collect_small, local_frame,
+                                       summaries_from_rows)
 from chunkwise.params import ClusterParams
 from chunkwise.plans.bootstrap import Bootstrap, max_width
 from chunkwise.plans.store import RunStore
@@ -52,7 +53,6 @@ class ChunkedRun:
     sweep: DataFrame  # key, point_id, round_id, label (-1 if still retained), distance
     bootstrap: Bootstrap
     final_state: Summaries
-    state_after: dict  # round -> Summaries
 
 
 def _round_rows(scored: DataFrame) -> DataFrame:
@@ -90,7 +90,12 @@ def sweep_retained_set(retained: DataFrame, state: Summaries, params: dict, widt
     rows = swept.select("key", "point_id", "round_id",
                         F.when(F.col("accepted"), F.col("cluster_id")).otherwise(
                             F.lit(-1)).alias("label"), "distance")
-    return rows, add_summaries(state, accepted_delta(swept, width))
+    # What stays retained replaces the set, next to the summaries the sweep leaves.
+    store.write(swept.where(~F.col("accepted")).select("key", "point_id", "round_id", "features"),
+                f"{name}_retained")
+    final = add_summaries(state, accepted_delta(swept, width))
+    store.write(summaries_table(retained.sparkSession, final), f"{name}_summaries")
+    return rows, final
 
 
 def final_labels(rounds: DataFrame, sweep_rows: DataFrame) -> DataFrame:
@@ -120,6 +125,9 @@ def cluster_chunks(points: DataFrame, params: dict[int, ClusterParams], store: R
     ``initial`` summaries, the first round with points bootstraps each model.
     With them, rounds from ``start_round`` on are absorbed into the given
     summaries, and keys without summaries are left out.
+
+    The summaries after each round are written last, and so commit it: a rerun
+    on the same store goes on after the last round that has them.
     """
     spark = points.sparkSession
     width = max_width(params)
@@ -151,14 +159,24 @@ def cluster_chunks(points: DataFrame, params: dict[int, ClusterParams], store: R
 
     radius = radius_of(active)
     top = max([s[1] for s in span.values()] + list((last_round or {}).values()) + [0])
-    state_after: dict[int, Summaries] = {}
+    sizes_after: dict[int, dict] = {}  # round -> key -> (clusters, points)
+    history = []
     for r in range(1, top + 1):
         due = [k for k, b in boot_round.items() if b < r and span[k][1] >= r]
         if due:
             batch = pts.where((F.col("round_id") == r) & F.col("key").isin(due))
-            rows, state = absorb_round(batch, state, radius, width, store, f"scored_round_{r}")
+            done = store.find(f"summaries_{r}", SUMMARY_SCHEMA + ", round_id INT")
+            if done is not None:
+                rows = _round_rows(store.read(f"scored_round_{r}"))
+                state = summaries_from_rows(collect_small(done))
+            else:
+                rows, state = absorb_round(batch, state, radius, width, store, f"scored_round_{r}")
             round_tables.append(rows)
-        state_after[r] = {k: dict(v) for k, v in state.items()}
+        started = {k: v for k, v in state.items() if r >= boot_round.get(k, 0)}
+        if started:
+            history.append(store.write(summaries_table(spark, state, {"round_id": r}), f"summaries_{r}")
+                           .where(F.col("key").isin(list(started))))
+        sizes_after[r] = {k: (len(v), sum(c[0] for c in v.values())) for k, v in state.items()}
 
     rounds = _union(round_tables) if round_tables else spark.createDataFrame(
         [], "key BIGINT, round_id INT, point_id STRING, status STRING, label INT, "
@@ -177,18 +195,13 @@ def cluster_chunks(points: DataFrame, params: dict[int, ClusterParams], store: R
 
     labels = final_labels(rounds, sweep_rows)
 
-    report = _report(spark, rounds, sweep_rows, state_after, final_state, boot_round, span,
+    report = _report(spark, rounds, sweep_rows, sizes_after, final_state, boot_round, span,
                      last_round or {}, sweep)
-    history = spark.createDataFrame(
-        [(k, r, cid, n, sm, sq) for r, st in sorted(state_after.items())
-         for k, cl in sorted(st.items()) if r >= boot_round.get(k, 0)
-         for cid, (n, sm, sq) in sorted(cl.items())],
-        "key BIGINT, round_id INT, cluster_id INT, n BIGINT, sum ARRAY<DOUBLE>, "
-        "sumsq ARRAY<DOUBLE>")
-    history = store.write(history, "summaries")
-    return ChunkedRun(labels=labels, report=report, summaries=history, rounds=rounds,
+    columns = ["key", "round_id", "cluster_id", "n", "sum", "sumsq"]
+    summaries = (_union(history) if history else summaries_table(spark, {}, {"round_id": 0})).select(*columns)
+    return ChunkedRun(labels=labels, report=report, summaries=summaries, rounds=rounds,
                       retained=retained, sweep=sweep_rows, bootstrap=boot,
-                      final_state=final_state, state_after=state_after)
+                      final_state=final_state)
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -198,7 +211,7 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return out
 
 
-def _report(spark, rounds: DataFrame, sweep_rows: DataFrame, state_after: dict,
+def _report(spark, rounds: DataFrame, sweep_rows: DataFrame, sizes_after: dict,
             final_state: Summaries, boot_round: dict, span: dict, last_round: dict,
             sweep: bool) -> DataFrame:
     """Cumulative counters per model and round, the last round taken after the sweep.
@@ -221,10 +234,11 @@ def _report(spark, rounds: DataFrame, sweep_rows: DataFrame, state_after: dict,
         retained = 0
         for r in range(1, last + 1):
             retained += entered.get(key, {}).get(r, 0)
-            st = state_after.get(r, {}).get(key, {}) if r >= boot_round[key] else {}
+            clusters, points = sizes_after.get(r, {}).get(key, (0, 0)) if r >= boot_round[key] else (0, 0)
             ret = retained
             if r == last and sweep:
                 st = final_state.get(key, {})
+                clusters, points = len(st), sum(v[0] for v in st.values())
                 ret = retained - swept_in.get(key, 0)
-            rows.append((key, r, len(st), sum(v[0] for v in st.values()), 0, 0, ret))
+            rows.append((key, r, clusters, points, 0, 0, ret))
     return spark.createDataFrame(rows, REPORT_SCHEMA)

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from chunkwise.session import scratch_path
@@ -41,6 +42,14 @@ class RunStore:
         # Read back with the written schema: an empty table has no file to infer it from.
         return self.read(name, df.schema)
 
+    def find(self, name: str, schema: str) -> DataFrame | None:
+        """Table ``name`` if an earlier run on this folder finished writing rows to it."""
+        try:
+            table = self.read(name, schema)
+        except AnalysisException:
+            return None
+        return None if table.isEmpty() else table
+
     def read(self, name: str, schema=None) -> DataFrame:
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
         return reader.parquet(self.path(name))

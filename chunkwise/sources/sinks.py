@@ -2,9 +2,8 @@
 
 Labels are written per dataset as JSON objects ``{"<point id>": label}``.
 One object must be built in one task, so a dataset's ids are spread over
-shards by a hash of the id; by default the shard count grows with the
-number of ids so no object exceeds ``MAX_IDS_PER_OBJECT``.  With one shard a
-dataset is a single object.
+``shards`` objects by a hash of the id.  With one shard a dataset is a single
+object; give datasets of many million ids more shards than the default.
 """
 
 from __future__ import annotations
@@ -13,31 +12,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, MapType, StringType
 
-from chunkwise.operators.small import collect_small
-
-MAX_IDS_PER_OBJECT = 500_000
+SHARDS = 16
 REPORT_CSV_SCHEMA = ("round_id INT, nof_cluster_discard BIGINT, nof_point_discard BIGINT, "
                      "nof_cluster_compression BIGINT, nof_point_compression BIGINT, "
                      "nof_point_retained BIGINT, dataset_id BIGINT")
 
 
-def shard_counts(labels: DataFrame, shards: int | None) -> DataFrame:
-    """``dataset_id, shards`` per dataset: the given count, or one per MAX_IDS_PER_OBJECT ids."""
-    counts = labels.groupBy("dataset_id").agg(F.count(F.lit(1)).alias("n"))
-    if shards is not None:
-        return counts.select("dataset_id", F.lit(int(shards)).alias("shards"))
-    return counts.select("dataset_id", F.greatest(F.lit(1), F.ceil(
-        F.col("n") / MAX_IDS_PER_OBJECT)).cast("int").alias("shards"))
-
-
-def write_assignments(labels: DataFrame, path: str, shards: int | None = None) -> None:
+def write_assignments(labels: DataFrame, path: str, shards: int = SHARDS) -> None:
     """Write ``dataset_id, point_id, cluster_id`` as one JSON object per dataset and shard.
 
     Files land in ``path/dataset_id=<id>/shard=<n>/``, one object each.
     """
-    per_ds = F.broadcast(shard_counts(labels, shards))
-    shard = F.pmod(F.xxhash64("point_id"), F.col("shards")).cast("int")
-    objs = (labels.join(per_ds, "dataset_id").withColumn("shard", shard)
+    shard = F.pmod(F.xxhash64("point_id"), F.lit(shards)).cast("int")
+    objs = (labels.withColumn("shard", shard)
             .groupBy("dataset_id", "shard")
             .agg(F.to_json(F.map_from_entries(F.array_sort(F.collect_list(
                 F.struct(F.col("point_id"), F.col("cluster_id").cast("int")))))).alias("value")))
@@ -70,9 +57,3 @@ def read_round_report(spark: SparkSession, path: str) -> DataFrame:
     df = spark.read.option("header", True).schema(REPORT_CSV_SCHEMA).csv(path)
     return df.select("dataset_id", "round_id", "nof_cluster_discard", "nof_point_discard",
                      "nof_cluster_compression", "nof_point_compression", "nof_point_retained")
-
-
-def object_counts(spark: SparkSession, path: str) -> dict:
-    """Objects written per dataset (one line each), for checks of the shard layout."""
-    rows = collect_small(spark.read.text(path).groupBy("dataset_id").count())
-    return {int(r["dataset_id"]): int(r["count"]) for r in rows}

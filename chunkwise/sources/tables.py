@@ -5,18 +5,13 @@ Every reader selects only the columns it needs, so Catalyst prunes the scan.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read table ``name`` from ``root``: ``<root>/<name>.parquet`` or a folder ``<root>/<name>``."""
-    path = os.path.join(root, f"{name}.parquet")
-    if not os.path.exists(path) and os.path.exists(os.path.join(root, name)):
-        path = os.path.join(root, name)
-    return spark.read.parquet(path)
+    """Read table ``name`` from ``root``: ``<root>/<name>.parquet``, in any store that Spark reads."""
+    return spark.read.parquet(f"{root}/{name}.parquet")
 
 
 def datasets(spark: SparkSession, root: str) -> DataFrame:

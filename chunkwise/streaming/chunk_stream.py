@@ -41,6 +41,7 @@ from chunkwise.plans.bootstrap import Bootstrap, max_width
 from chunkwise.plans.chunked import (REPORT_SCHEMA, ROUND_ROW_COLUMNS, absorb_round,
                                      final_labels, sweep_retained_set, upsert_retained)
 from chunkwise.plans.store import RunStore
+from chunkwise.sources.sinks import write_round_report
 
 STAGED_COLUMNS = ["key", "round_id", "point_id", "order", "features"]
 ROUND_ROWS_SCHEMA = ("key BIGINT, round_id INT, point_id STRING, status STRING, label INT, "
@@ -54,10 +55,11 @@ class ChunkStream:
     """State machine of the chunked clustering over a stream of rows.
 
     ``prepare(batch_df, open_rounds)`` turns a raw micro-batch into
-    ``(staged, quarantine)``: staged rows ``key, round_id, point_id, order,
-    features`` with their effective round (``order`` breaks ties between
-    copies of an id within a round, the greatest wins), and quarantined
-    rows.  ``open_rounds`` is a local relation ``key, open_round``.
+    ``(staged, quarantine, reached)``: staged rows ``key, round_id, point_id,
+    order, features`` with their effective round (``order`` breaks ties between
+    copies of an id within a round, the greatest wins), quarantined rows, and
+    the greatest round ``key, round_id`` among all rows, since a bad row opens a
+    round as well.  ``open_rounds`` is a local relation ``key, open_round``.
     """
 
     def __init__(self, spark: SparkSession, params: dict[int, ClusterParams], state_dir: str,
@@ -126,12 +128,11 @@ class ChunkStream:
         state, open_rounds, booted = self._context(commit)
         opened = local_frame(self.spark, sorted(open_rounds.items()),
                              "key BIGINT, open_round INT")
-        staged, quarantine = self.prepare(batch_df, opened)
+        staged, quarantine, reached = self.prepare(batch_df, opened)
         self._write(staged.select(*STAGED_COLUMNS), "staged", b)
         self._write(quarantine, "quarantine", b)
-        staged = self._read("staged", [b], self.staged_schema)
-        reached = {int(r["key"]): int(r["r"]) for r in collect_small(
-            staged.groupBy("key").agg(F.max("round_id").alias("r")))}
+        reached = {int(r["key"]): int(r["round_id"]) for r in collect_small(reached)
+                   if r["key"] in self.params and r["round_id"] is not None}
         new_open = dict(open_rounds)
         for k, r in reached.items():
             new_open[k] = max(r, new_open.get(k, 0))
@@ -211,6 +212,11 @@ class ChunkStream:
         return (rows, state, new_retained,
                 self.spark.createDataFrame(report, REPORT_SCHEMA), booted)
 
+    def quarantined(self) -> DataFrame:
+        """The rows set aside by all committed micro-batches."""
+        slices = [self._path("quarantine", b) for b in self.committed()]
+        return self.spark.read.parquet(*slices)
+
     # After the stream ----------------------------------------------------------------
     def finalize(self, out_dir: str | None = None) -> dict:
         """Process the rounds still open, sweep the retained set and label every point.
@@ -235,17 +241,17 @@ class ChunkStream:
         swept_in = {int(r["key"]): int(r["n"]) for r in collect_small(
             sweep_rows.where(F.col("label") >= 0).groupBy("key").agg(
                 F.count(F.lit(1)).alias("n")))}
-        final_rep = []
-        for r in collect_small(report):
-            k = int(r["key"])
-            if r["round_id"] == open_rounds.get(k):
-                st = final_state.get(k, {})
-                final_rep.append((k, int(r["round_id"]), len(st), sum(v[0] for v in st.values()),
-                                  0, 0, int(r["nof_point_retained"]) - swept_in.get(k, 0)))
-            else:
-                final_rep.append(tuple(r))
-        stored = self._read("report", done, REPORT_SCHEMA)
-        report = store.write(stored.unionByName(
-            self.spark.createDataFrame(final_rep, REPORT_SCHEMA)), "report")
+        # The last round with points is restated after the sweep; the open round may have none.
+        last = {}
+        rows = {(int(r["key"]), int(r["round_id"])): tuple(r) for r in collect_small(
+            self._read("report", done, REPORT_SCHEMA).unionByName(report))}
+        for k, r in rows:
+            last[k] = max(r, last.get(k, r))
+        for k, r in last.items():
+            st = final_state.get(k, {})
+            rows[k, r] = (k, r, len(st), sum(v[0] for v in st.values()), 0, 0,
+                          int(rows[k, r][-1]) - swept_in.get(k, 0))
+        report = store.write(self.spark.createDataFrame(sorted(rows.values()), REPORT_SCHEMA), "report")
+        write_round_report(report.withColumnRenamed("key", "dataset_id"), store.path("report_csv"))
         return {"labels": labels, "report": report, "retained": retained, "sweep": sweep_rows,
                 "final_state": final_state, "store": store}

@@ -43,9 +43,11 @@ def text_prepare(catalog: DataFrame):
              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
         files = files.withColumn("_reached", F.max("chunk_round").over(w)).join(
             F.broadcast(opened.withColumnRenamed("key", "dataset_id")), "dataset_id", "left")
-        files = files.select("path", F.greatest("_reached", F.coalesce(
+        files = files.select("dataset_id", "path", F.greatest("_reached", F.coalesce(
             F.col("open_round"), F.lit(0))).cast("int").alias("effective_round"))
-        rows = rows.join(files, "path")
+        reached = files.groupBy(F.col("dataset_id").alias("key")).agg(
+            F.max("effective_round").alias("round_id"))
+        rows = rows.join(files.drop("dataset_id"), "path")
         cleaned = rows.withColumn("_c", clean_line(F.col("value"))).where(F.col("_c") != "")
         parsed = cleaned.withColumn("_p", parse_line(F.col("_c"), F.col("dims")))
         order = F.concat(F.col("path"), F.lit("\u0000"),
@@ -57,7 +59,7 @@ def text_prepare(catalog: DataFrame):
             F.col("_p.features").alias("features"))
         quarantine = parsed.where(~F.col("_p.good")).select(
             "dataset_id", "path", F.col("value").alias("line"), F.col("_p.reason").alias("reason"))
-        return staged, quarantine
+        return staged, quarantine, reached
 
     return prepare
 

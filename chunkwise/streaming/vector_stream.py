@@ -54,7 +54,9 @@ def vector_prepare(catalog: DataFrame):
             "point_id", F.col("seq").alias("order"), "features")
         quarantine = rows.where(F.col("reason").isNotNull()).select(
             "seq", "dataset_id", "round_id", "point_id", "reason")
-        return staged, quarantine
+        reached = rows.groupBy(F.col("dataset_id").alias("key")).agg(
+            F.max("effective_round").alias("round_id"))
+        return staged, quarantine, reached
 
     return prepare
 
@@ -72,6 +74,12 @@ def vector_stream(spark: SparkSession, catalog: DataFrame, params: dict[int, Clu
     return ChunkStream(spark, params, state_dir, vector_prepare(catalog))
 
 
+def quarantine_counts(stream: ChunkStream) -> DataFrame:
+    """Rows set aside by a vector stream per dataset and reason; a row sent twice counts once."""
+    return stream.quarantined().groupBy("dataset_id", "reason").agg(
+        F.count_distinct("seq").cast("bigint").alias("n_rows"))
+
+
 def run_stream(stream: ChunkStream, source: DataFrame, name: str = "chunks") -> StreamingQuery:
     """Process every available file, one micro-batch each, and stop.
 

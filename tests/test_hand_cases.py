@@ -59,7 +59,7 @@ def test_seeds_repeat_when_points_run_out(spark):
 
 def test_kmedians_uses_medians(spark):
     sample = one_d(spark, [0, 1, 5, 100, 101, 110]).withColumn("hash", F.lit(1).cast("bigint"))
-    km = kmedians(sample, {1: {0: [0.0], 1: [110.0]}}, {1: 50}, group_bound={1: 6})
+    km = kmedians(sample, {1: {0: [0.0], 1: [110.0]}}, {1: 50})
     assert sorted(c[0] for c in km.centers[1].values()) == [1.0, 101.0]
 
 
@@ -141,14 +141,14 @@ def test_final_label_rule(spark):
     assert out == {"a": 2, "b": -1}
 
 
-@pytest.mark.parametrize("bound", [None, 10])
-def test_exact_median_both_paths(spark, bound):
+def test_exact_median(spark):
     rng = np.random.default_rng(7)
     groups = {0: rng.integers(0, 5, 7).astype(float),  # repeats, odd count
               1: rng.normal(size=10),  # even count
-              2: np.array([3.0])}
+              2: np.array([3.0]),
+              3: rng.integers(0, 40_000, 100_001).astype(float)}  # many values, with repeats
     rows = [(g, float(v)) for g, vs in groups.items() for v in vs]
     df = spark.createDataFrame(rows, "g INT, value DOUBLE")
-    out = {r["g"]: r["median"] for r in exact_median(df, ["g"], bound=bound).collect()}
+    out = {r["g"]: r["median"] for r in exact_median(df, ["g"]).collect()}
     for g, vs in groups.items():
         assert out[g] == pytest.approx(float(np.median(vs)))

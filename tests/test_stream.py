@@ -4,12 +4,15 @@ import os
 import tempfile
 
 import numpy as np
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from chunkwise.params import ClusterParams
+from chunkwise.plans import chunked
 from chunkwise.plans.chunked import cluster_chunks
 from chunkwise.plans.store import RunStore
-from chunkwise.streaming.vector_stream import (VECTOR_SCHEMA, read_vector_stream, run_stream,
+from chunkwise.streaming.vector_stream import (VECTOR_SCHEMA, quarantine_counts, read_vector_stream, run_stream,
                                                vector_stream, with_effective_round)
 
 CATALOG = "dataset_id BIGINT, dims INT"
@@ -69,10 +72,8 @@ def test_stream_equals_batch_after_restart(spark):
         raise RuntimeError("interrupted before the commit")
 
     failing.before_commit = stop
-    try:
+    with pytest.raises(StreamingQueryException, match="interrupted before the commit"):
         run_stream(failing, read_vector_stream(spark, src))
-    except Exception:
-        pass
     land(4)
     stream = vector_stream(spark, catalog, params, state)
     run_stream(stream, read_vector_stream(spark, src))
@@ -97,3 +98,52 @@ def test_stream_equals_batch_after_restart(spark):
         sorted(tuple(r[c] for c in rep_cols) for r in batch.report.collect())
     labels = as_dict(out["labels"], ["key", "point_id", "cluster_id"])
     assert (21, "late-1") in labels and (22, "bad-1") not in labels
+
+
+def test_bad_row_opens_a_round_for_later_batches(spark):
+    """A round whose first row is bad, at the end of a batch, also takes the late row that follows."""
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    good = [(f"p{i}", 21, 1, [float(i % 3 * 100), float(i)], None, i) for i in range(30)]
+    batches = [good + [("bad", 21, 2, None, None, 30)],
+               [("late", 21, 1, [1.0, 2.0], None, 31), ("bad", 21, 2, None, None, 30)],
+               [("worse", 21, 3, [1.0], None, 32)]]  # the open round ends without a point
+    catalog = spark.createDataFrame([(21, 2)], CATALOG)
+    params = {21: ClusterParams(key=21, dims=2, k=3, max_iter=4)}
+    stream = vector_stream(spark, catalog, params, os.path.join(work, "state"))
+    for i, rows in enumerate(batches):
+        stream.process_batch(spark.createDataFrame(rows, VECTOR_SCHEMA), i)
+    out = stream.finalize(os.path.join(work, "final"))
+
+    pts = spark.createDataFrame([(21, 2 if r[0] == "late" else 1, r[0], r[3]) for b in batches for r in b
+                                 if r[3] is not None and len(r[3]) == 2],
+                                "key BIGINT, round_id INT, point_id STRING, features ARRAY<DOUBLE>")
+    batch = cluster_chunks(pts, params, RunStore(spark, "test-open-round"))
+    assert sorted(map(tuple, out["report"].collect())) == sorted(map(tuple, batch.report.collect()))
+    assert sorted(map(tuple, out["labels"].collect())) == sorted(map(tuple, batch.labels.collect()))
+    assert {(r.reason, r.n_rows) for r in quarantine_counts(stream).collect()} == {
+        ("null_features", 1), ("wrong_dimension", 1)}
+
+
+def test_rerun_goes_on_after_the_last_committed_round(spark, monkeypatch):
+    rng = np.random.default_rng(1)
+    pts = spark.createDataFrame([(1, r, f"{r}-{i}", [float(rng.integers(0, 4) * 50 + rng.integers(0, 9))] * 2)
+                                 for r in (1, 2, 3, 4) for i in range(40)],
+                                "key BIGINT, round_id INT, point_id STRING, features ARRAY<DOUBLE>")
+    params = {1: ClusterParams(key=1, dims=2, k=4, max_iter=5)}
+    whole = cluster_chunks(pts, params, RunStore(spark, "whole"))
+    store, absorb, seen = RunStore(spark, "stopped"), chunked.absorb_round, []
+
+    def stop_in_round_3(*args):
+        seen.append(args[-1])
+        if len(seen) == 2:
+            raise RuntimeError("stopped")
+        return absorb(*args)
+
+    monkeypatch.setattr(chunked, "absorb_round", stop_in_round_3)
+    with pytest.raises(RuntimeError, match="stopped"):
+        cluster_chunks(pts, params, store)
+    again = cluster_chunks(pts, params, store)
+    assert seen == ["scored_round_2", "scored_round_3", "scored_round_3", "scored_round_4"]
+    for name in ("labels", "report", "summaries"):
+        rows = [sorted(map(str, getattr(run, name).collect())) for run in (whole, again)]
+        assert rows[0] == rows[1]
