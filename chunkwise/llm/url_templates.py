@@ -57,7 +57,7 @@ def _masked(path: Column, depth: int) -> Column:
     return F.when(F.size(parts) > depth, F.concat(F.slice(parts, 1, depth - 1), F.array(F.lit("**")))).otherwise(parts)
 
 
-def template_purity(paths: DataFrame, depth: int, strength: float = 4.0,
+def template_purity(paths: DataFrame, depth: int, store: RunStore, strength: float = 4.0,
                     many: int = 20, varied: float = 0.5, alike: float = 2.0) -> DataFrame:
     """The smoothed share of blocked URLs of every host and masked path.
 
@@ -65,7 +65,8 @@ def template_purity(paths: DataFrame, depth: int, strength: float = 4.0,
     becomes a wildcard where its parent has at least ``many`` different values
     and these are more than ``varied`` of its URLs.  Branches within ``alike``
     standard errors of their siblings' common rate are merged.  ``strength`` is
-    how many labelled URLs the parent's rate counts for.
+    how many labelled URLs the parent's rate counts for.  Each level is written to
+    ``store``, or the plan would grow fivefold with every one.
     """
     rate = lambda n, blocked, prior: (F.col(blocked) + F.lit(strength) * prior) / (F.col(n) + F.lit(strength))
     first = F.coalesce(F.get("parts", F.lit(0)), F.lit(""))
@@ -98,6 +99,7 @@ def template_purity(paths: DataFrame, depth: int, strength: float = 4.0,
                 .withColumn("purity", rate("_l", "_b", F.col("purity")))
                 .withColumn("node", F.concat_ws("/", "node", "branch"))
                 .drop("branch", "_l", "_b", "segment"))
+        tree = store.write(tree, f"level-{level}")  # or the plan would grow fivefold with each level
     return tree.select("host", "parts", "purity", F.col("node").alias("template"))
 
 
@@ -118,7 +120,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES, depth
     paths = store.write(judged.groupBy("host", "parts").agg(
         F.count("*").alias("n"), F.count("ruled").alias("labelled"),
         F.count(F.when(F.col("ruled") == "block", 1)).alias("blocked")), "paths")
-    purity = store.write(template_purity(paths, depth), "purity")
+    purity = template_purity(paths, depth, store)
     return (judged.join(purity, ["host", "parts"])
             .select("page_id", "host", "path", "rule",
                     F.coalesce("ruled", F.when(F.col("purity") >= reject_at, "block").otherwise("allow"))
