@@ -1,9 +1,10 @@
 """Quality filter by weak supervision: rules vote or abstain, and votes are weighed.
 
 Every rule votes good (1), bad (-1) or abstains (0).  Expectation-maximisation
-estimates how often each rule is right from how the rules agree over all
-documents, without labels, and a document's posterior probability of being good
-decides.  Votes are counted by pattern first, so the estimate works on at most
+estimates from how the rules agree over all documents, without labels, how often
+each rule passes good documents and how often it catches bad ones; a document's
+posterior probability of being good decides.  The two rates differ: most bad
+documents break one or two rules only, so a pass says less than a catch.  Votes are counted by pattern first, so the estimate works on at most
 ``3 ** rules`` counts however many documents there are.
 """
 
@@ -20,6 +21,9 @@ from chunkwise.plans.store import RunStore
 
 #: Words in a window that counts as repeated when it occurs twice.
 WINDOW = 8
+#: A word of letters, in brackets or quotes perhaps, with two marks after it at most.
+#: Scripts without spaces have whole sentences as words, so their marks may stand inside.
+PLAIN_WORD = r"""(?<!\S)["'(\u00ab\u201c]?\p{L}[\p{L}\p{M}'\u2019\u3001-\u301f\uff01-\uff1f-]*+(?:[.,;:?!]?["')\u00bb\u201d]?|["')\u00bb\u201d][.,;:?!])(?!\S)"""
 
 
 def repeated_words(words: Column, window: int = WINDOW) -> Column:
@@ -55,6 +59,7 @@ def measured(documents: DataFrame) -> DataFrame:
         F.regexp_count(text, F.lit(r"[#*$%&|<>]")).cast("long").alias("n_symbols"),
         F.regexp_count(text, F.lit(r"\p{Lu}")).cast("long").alias("n_upper"),
         F.regexp_count(text, F.lit(r"[!?]{2}|!(?=\s)")).cast("long").alias("n_shouts"),
+        F.regexp_count(text, F.lit(PLAIN_WORD)).cast("long").alias("n_plain_words"),
         F.transform(F.array(lines), lambda a: F.struct(
             F.size(a).cast("long").alias("n"), (F.size(a) - F.size(F.array_distinct(a))).cast("long").alias("dup")))[0]
         .alias("lines"))
@@ -62,7 +67,7 @@ def measured(documents: DataFrame) -> DataFrame:
         "doc_id", F.size("words").cast("long").alias("n_words"),
         F.length(F.array_join("words", "")).cast("long").alias("word_chars"), "n_symbols",
         F.col("lines.dup").alias("n_dup_lines"), repeated_words(F.col("words")).cast("long").alias("n_repeat_words"),
-        "n_upper", "n_shouts", F.col("lines.n").alias("n_lines"))
+        "n_upper", "n_shouts", "n_plain_words", F.col("lines.n").alias("n_lines"))
 
 
 def _vote(value: Column, good_to: float, bad_from: float) -> Column:
@@ -80,37 +85,47 @@ def default_rules() -> dict[str, Column]:
         "repeated_words": _vote(F.col("n_repeat_words") / words, 0.1, 0.25),
         "capitals": _vote(F.col("n_upper") / chars, 0.15, 0.4),
         "shouting": _vote(F.col("n_shouts") / words, 0.03, 0.2),
+        "marks": _vote(1 - F.col("n_plain_words") / words, 0.15, 0.4),
         "word_length": F.when((length < 2) | (length > 20), -1).when(length.between(3, 12), 1).otherwise(0),
     }
 
 
-def fit_votes(patterns: Sequence[tuple[Sequence[int], int]], rounds: int = 50,
-              prior: float = 0.85, accuracy: float = 0.8) -> tuple[float, list[float]]:
-    """The share of good documents and each rule's accuracy, from counted vote patterns.
+def fit_votes(patterns: Sequence[tuple[Sequence[int], int]], rounds: int = 100, prior: float = 0.85,
+              passes: float = 0.9, catches: float = 0.25) -> tuple[float, list[tuple[float, float]]]:
+    """The share of good documents and how often each rule is right, from counted vote patterns.
 
-    Accuracies stay between 0.6 and 0.99: a rule is taken to be better than a
-    coin, which also fixes which class is the good one.
+    A rule's two rates are the share of good documents that it passes and of bad
+    ones that it catches, where it votes.  ``prior``, ``passes`` and ``catches``
+    are the first guesses.  Rules pass 0.6 of the good documents at least, and
+    more of them than of the bad ones, which fixes which class is the good one.
     """
     n_rules = len(patterns[0][0]) if patterns else 0
-    rates, total = [accuracy] * n_rules, sum(n for _, n in patterns)
+    rates, total = [(passes, catches)] * n_rules, sum(n for _, n in patterns)
     for _ in range(rounds if total else 0):
-        good, right, cast = 0.0, [1.0] * n_rules, [1.25] * n_rules
+        good = 0.0
+        passed, of_good, caught, of_bad = ([x] * n_rules for x in (1.0, 1 / passes, 1.0, 1 / catches))
         for votes, n in patterns:
             p = 1 / (1 + math.exp(-log_odds(votes, prior, rates)))
             good += n * p
             for k, v in enumerate(votes):
                 if v:
-                    right[k] += n * (p if v > 0 else 1 - p)
-                    cast[k] += n
+                    of_good[k] += n * p
+                    of_bad[k] += n * (1 - p)
+                    passed[k] += n * p * (v > 0)
+                    caught[k] += n * (1 - p) * (v < 0)
         prior = min(0.98, max(0.02, good / total))
-        rates = [min(0.99, max(0.6, r / c)) for r, c in zip(right, cast, strict=True)]
+        right = [min(0.999, max(0.6, a / b)) for a, b in zip(passed, of_good, strict=True)]
+        rates = [(r, min(0.99, max(1.01 - r, a / b))) for r, a, b in zip(right, caught, of_bad, strict=True)]
     return prior, rates
 
 
-def log_odds(votes, prior: float, rates: Sequence[float]):
+def log_odds(votes, prior: float, rates: Sequence[tuple[float, float]]):
     """Log odds of a good document, from vote numbers or from vote columns."""
-    start = math.log(prior / (1 - prior))
-    return sum((v * math.log(r / (1 - r)) for v, r in zip(votes, rates, strict=True)), start)
+    odds = math.log(prior / (1 - prior))
+    for vote, (passes, catches) in zip(votes, rates, strict=True):
+        up, down = math.log(passes / (1 - catches)), math.log((1 - passes) / catches)
+        odds = vote * vote * ((up + down) / 2) + vote * ((up - down) / 2) + odds  # up for 1, down for -1
+    return odds
 
 
 def judge_quality(documents: DataFrame, rules: dict[str, Column] | None = None,
@@ -125,7 +140,7 @@ def judge_quality(documents: DataFrame, rules: dict[str, Column] | None = None,
         measured(documents).withColumn("votes", F.array(*rules.values())), "votes")
     counted = voted.groupBy("votes").count().collect()  # at most 3 ** rules rows
     prior, rates = fit_votes([(r["votes"], r["count"]) for r in sorted(counted)])
-    odds = log_odds([F.col("votes")[k] for k in range(len(rules))], prior, rates or [0.5] * len(rules))
+    odds = log_odds([F.col("votes")[k] for k in range(len(rules))], prior, rates or [(0.5, 0.5)] * len(rules))
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     return (voted.withColumn("base_failed", failed).withColumn("quality", 1 / (1 + F.exp(-odds)))
             .withColumn("kept", ~F.col("base_failed") & (F.col("quality") >= keep_from)))

@@ -127,7 +127,21 @@ def test_votes_find_the_reliable_rules():
         counts[votes] = counts.get(votes, 0) + 1
     prior, rates = rule_votes.fit_votes(sorted(counts.items()))
     assert prior == pytest.approx(0.7, abs=0.03)
-    assert rates == pytest.approx([0.95, 0.8, 0.65, 0.9], abs=0.03)
+    for kind in (0, 1):  # of passing good documents, of catching bad ones
+        assert [r[kind] for r in rates] == pytest.approx([0.95, 0.8, 0.65, 0.9], abs=0.03)
+
+
+def test_votes_reject_what_most_rules_pass(spark):
+    # Made-up texts: 90 of plain words, and two kinds of bad ones that break few rules each.
+    plain = [" ".join(f"{a}{b}" for a in ("some", "plain", "word", "then") for b in "abcdefghijkl"[i % 5:]) for i in range(90)]
+    symbols = [" ".join(w + "&&&" for w in t.split()) for t in plain[:8]]
+    shouts = [" ".join(w.upper() + "!!" for w in t.split()) for t in plain[:5]]
+    menus = [t.replace(" ", " | ") for t in plain[:4]]
+    rows = spark.createDataFrame(list(enumerate(plain + symbols + shouts + menus)), "doc_id long, text string")
+    kept = {r.doc_id for r in rule_votes.judge_quality(rows).filter("kept").collect()}
+    assert kept == set(range(90))
+    whole = spark.createDataFrame([("\u4eca\u5929\uff0c\u5929\u6c14\u5f88\u597d\u3002" * 50_000,)], "text string")
+    assert whole.select(F.regexp_count("text", F.lit(rule_votes.PLAIN_WORD))).first()[0] == 1
 
 
 def test_fingerprints(documents, empty):
