@@ -1,7 +1,8 @@
 """Command line: run the chunked clustering and write labels and the round report.
 
     python -m chunkwise vectors --tables DIR --labels OUT --report OUT [--dataset ID] [--k K]
-    python -m chunkwise text --tables DIR --folder LANDING --dataset ID --labels OUT --report OUT
+    python -m chunkwise text --tables DIR --folder LANDING --dataset ID --labels OUT --report OUT \\
+        [--bad-lines OUT]
 """
 
 from __future__ import annotations
@@ -37,6 +38,7 @@ def main(argv=None) -> None:
     ap.add_argument("--k", type=int, help="number of clusters (default: the catalog's)")
     ap.add_argument("--labels", required=True, help="output folder for JSON labels")
     ap.add_argument("--report", required=True, help="output folder for the CSV report")
+    ap.add_argument("--bad-lines", help="output folder for lines that hold no point (text mode)")
     ap.add_argument("--shards", type=int, default=SHARDS, help="JSON objects per dataset")
     args = ap.parse_args(argv)
     spark = SparkSession.builder.appName("chunkwise").getOrCreate()
@@ -51,6 +53,9 @@ def main(argv=None) -> None:
         files, lines = landing.scan_folder(spark, args.folder)
         files = files.withColumn("dataset_id", F.lit(args.dataset).cast("bigint"))
         pts = keyed(landing.text_points(files, lines, catalog))
+        if args.bad_lines:
+            (landing.quarantine_lines(files, lines, catalog).join(files.select("file_id", "path"), "file_id")
+             .select("path", "line", "reason").write.mode("overwrite").json(args.bad_lines))
     run = cluster_chunks(pts, params, RunStore(spark, "cli"),
                          last_round=round_counts(spark, args.tables))
     write_assignments(run.labels.withColumnRenamed("key", "dataset_id"), args.labels,

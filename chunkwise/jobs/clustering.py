@@ -19,7 +19,7 @@ from chunkwise.params import ClusterParams, iteration_budget, seed_count
 from chunkwise.plans.bootstrap import Bootstrap
 from chunkwise.plans.chunked import ChunkedRun, cluster_chunks
 from chunkwise.plans.store import RunStore
-from chunkwise.sources import tables
+from chunkwise.sources import landing, tables
 from chunkwise.sources.sinks import (SHARDS, read_assignments, read_round_report, write_assignments,
                                      write_round_report)
 
@@ -165,10 +165,16 @@ def run_vector_chunks(spark: SparkSession, root: str, name: str = "vector-chunks
 
 
 def run_text_chunks(spark: SparkSession, root: str, name: str = "text-chunks") -> ChunkedRun:
-    """The chunked clustering of every text dataset, rounds by chunk folder."""
+    """The chunked clustering of every text dataset, rounds by chunk folder.
+
+    Lines that hold no point go to the run's ``quarantine`` table, with the reason.
+    """
     params = dataset_params(spark, root, "text")
+    store = RunStore(spark, name)
+    store.write(landing.quarantine_lines(tables.chunk_files(spark, root), tables.point_lines(spark, root),
+                                         tables.datasets(spark, root)), "quarantine")
     pts = keyed(text_points(spark, root))
-    return cluster_chunks(pts, params, RunStore(spark, name), last_round=round_counts(
+    return cluster_chunks(pts, params, store, last_round=round_counts(
         spark, root))
 
 

@@ -49,10 +49,6 @@ def keyed(points: DataFrame, key: str = "dataset_id") -> DataFrame:
     return points.withColumn("key", F.col(key).cast("bigint"))
 
 
-def dims_of(spark: SparkSession, root: str) -> DataFrame:
-    return F.broadcast(tables.datasets(spark, root).select("dataset_id", "dims"))
-
-
 # Reference SQL (DuckDB) shared by the tests of the jobs ---------------------------
 
 # Valid vector rows and one reading per (dataset, round, id): the highest seq wins.

@@ -124,13 +124,6 @@ def quarantine_lines(files: DataFrame, lines: DataFrame, catalog: DataFrame) ->
         "file_id", "line_no", "dataset_id", "line", "reason")
 
 
-def ingest_points(files: DataFrame, lines: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Good lines as typed points with dataset, round, source file and line."""
-    return parsed_lines(files, lines, catalog).where(F.col("good")).select(
-        "dataset_id", F.col("round_id").cast("int").alias("round_id"), "file_id", "line_no",
-        "point_id", "features")
-
-
 def line_counts(files: DataFrame, lines: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per read file: good, bad and blank lines."""
     cat = F.broadcast(catalog.select("dataset_id", "dims"))
@@ -145,17 +138,21 @@ def line_counts(files: DataFrame, lines: DataFrame, catalog: DataFrame) -> DataF
 
 
 def infer_dimension(files: DataFrame, lines: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Per read file: the width of its first non-blank line, the catalog's and ragged lines."""
-    p = parsed_lines(files, lines, catalog)
-    first = F.min(F.struct("line_no", "width"))["width"]
-    per_file = p.groupBy("file_id", "dataset_id").agg(
-        first.alias("first_dim"), F.count(F.lit(1)).alias("n_lines"))
-    counted = p.join(per_file.select("file_id", "first_dim"), "file_id").groupBy("file_id").agg(
-        F.count(F.when(F.col("width") != F.col("first_dim"), 1)).alias("n_ragged"))
+    """Per read file: the width of its first non-blank line, the catalog's and ragged lines.
+
+    Lines are counted by file and width first, so only a few rows per file go on.
+    """
+    widths = parsed_lines(files, lines, catalog).groupBy("file_id", "dataset_id", "width").agg(
+        F.min("line_no").alias("line_no"), F.count(F.lit(1)).alias("n"))
+    per_file = widths.groupBy("file_id", "dataset_id").agg(
+        F.min(F.struct("line_no", "width"))["width"].alias("first_dim"),
+        F.sum("n").alias("n_lines"), F.collect_list(F.struct("width", "n")).alias("_widths"))
+    same = F.aggregate("_widths", F.lit(0).cast("bigint"), lambda total, w: total + F.when(
+        w["width"] == F.col("first_dim"), w["n"]).otherwise(F.lit(0)))
     cat = F.broadcast(catalog.select("dataset_id", F.col("dims").alias("catalog_dims")))
-    return per_file.join(counted, "file_id").join(cat, "dataset_id", "left").select(
-        "file_id", "dataset_id", F.col("first_dim").cast("int"), "catalog_dims",
-        F.col("n_lines").cast("bigint"), F.col("n_ragged").cast("bigint"))
+    return per_file.join(cat, "dataset_id", "left").select(
+        "file_id", "dataset_id", F.col("first_dim").cast("int"), "catalog_dims", "n_lines",
+        (F.col("n_lines") - same).alias("n_ragged"))
 
 
 def last_line_wins(points: DataFrame, round_col: str = "round_id") -> DataFrame:
@@ -178,9 +175,9 @@ def scan_folder(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]
     """Scan a real landing folder into (files, lines) frames of the table shapes.
 
     The listing is recursive; Spark's file index already skips names that
-    start with _ or a dot.  Lines keep their order within a file through
-    (block start, position within the split), so "last line wins" works on
-    files Spark splits across tasks.
+    start with _ or a dot.  ``line_no`` is the pair (block start, position
+    within the split): it orders the lines of a file without gathering them,
+    so "last line wins" works on files that Spark splits across tasks.
     """
     raw = (spark.read.option("recursiveFileLookup", "true").text(folder)
            .select(F.col("value").alias("line"),
@@ -196,8 +193,7 @@ def scan_folder(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]
         F.col("path").startswith(prefix), F.expr(f"substr(path, {len(prefix) + 1})")).otherwise(
         F.col("path"))
     raw = raw.withColumn("path", rel)
-    w = Window.partitionBy("file_id").orderBy("_block", "_pos")
-    lines = raw.withColumn("line_no", F.row_number().over(w).cast("int"))
+    lines = raw.withColumn("line_no", F.struct("_block", "_pos"))
     files = raw.groupBy("file_id", "path").agg(F.max("size_bytes").alias("size_bytes"),
                                               F.max("modified_at").alias("modified_at"))
     return files, lines.select("file_id", "line_no", "line")

@@ -92,23 +92,26 @@ def with_open_round(rows: DataFrame) -> DataFrame:
 def ragged_row_audit(rows: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per dataset and round: distinct rows that are valid, null, short, long or hold bad values."""
     cat = F.broadcast(catalog.select("dataset_id", "dims"))
-    r = distinct_rows(rows.select("seq", "dataset_id", "round_id", "features")).join(
-        cat, "dataset_id", "left")
     f, d = F.col("features"), F.col("dims")
     null_f = f.isNull()
     short = f.isNotNull() & (F.size(f) < d)
     long_ = f.isNotNull() & (F.size(f) > d)
     bad = (f.isNotNull() & (F.size(f) == d)
            & F.exists(f, lambda v: ~_finite(v)))
+    # Judged first, so that no feature arrays are shuffled.
+    kind = (F.when(null_f, "null").when(short, "short").when(long_, "long").when(bad, "bad")
+            .otherwise("valid"))
+    r = distinct_rows(rows.join(cat, "dataset_id", "left").select(
+        "seq", "dataset_id", "round_id", kind.alias("kind")))
 
-    def cnt(c):
-        return F.count(F.when(c, 1)).cast("bigint")
+    def cnt(name):
+        return F.count(F.when(F.col("kind") == name, 1)).cast("bigint")
 
     return (r.groupBy("dataset_id", "round_id")
             .agg(F.count(F.lit(1)).alias("n_rows"),
-                 cnt(~(null_f | short | long_ | bad)).alias("n_valid"),
-                 cnt(null_f).alias("n_null_features"), cnt(short).alias("n_short"),
-                 cnt(long_).alias("n_long"), cnt(bad).alias("n_bad_value")))
+                 cnt("valid").alias("n_valid"), cnt("null").alias("n_null_features"),
+                 cnt("short").alias("n_short"), cnt("long").alias("n_long"),
+                 cnt("bad").alias("n_bad_value")))
 
 
 def duplicate_id_audit(rows: DataFrame) -> DataFrame:
@@ -139,11 +142,3 @@ def late_vector_rows(rows: DataFrame) -> DataFrame:
     return r.where(F.col("open_round") > F.col("round_id")).select(
         "seq", "dataset_id", "round_id", "point_id", "arrived_at", "open_round",
         (F.col("open_round") - F.col("round_id")).cast("int").alias("lag"))
-
-
-def validate_vectors(rows: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Failing rows, once per seq, with the first rule they break."""
-    c = classify_vectors(rows.select("seq", "dataset_id", "round_id", "point_id", "features"),
-                         catalog)
-    return c.where(F.col("reason").isNotNull()).select(
-        "seq", "dataset_id", "round_id", "point_id", "reason")
