@@ -34,7 +34,15 @@ def held_out(fold: int, folds: int) -> Column:
     return F.coalesce(F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(folds)) == fold, F.lit(False))
 
 
-def bounded_sample(rows: DataFrame, limit: int, seed: int = 7) -> DataFrame:
-    """About ``limit`` rows at most, chosen by a hash of ``doc_id``, so that reruns agree."""
-    share = min(1.0, limit / max(1, rows.count()))
-    return rows.filter(F.pmod(F.xxhash64(F.col("doc_id"), F.lit(seed)), F.lit(1_000_000)) < int(share * 1_000_000))
+def bounded_sample(rows: DataFrame, limit: int, by: str | None = None, seed: int = 7) -> DataFrame:
+    """About ``limit`` rows at most, chosen by a hash of ``doc_id``, so that reruns agree.
+
+    With ``by``, which has few different values and no null, that many of each value.
+    """
+    group = F.lit("") if by is None else F.col(by)
+    shares = [(r["group"], int(min(1.0, limit / r["count"]) * 1_000_000))
+              for r in rows.groupBy(group.alias("group")).count().collect()]
+    if not shares:
+        return rows.limit(0)
+    share = F.element_at(F.create_map([F.lit(x) for pair in shares for x in pair]), group)
+    return rows.filter(F.pmod(F.xxhash64(F.col("doc_id"), F.lit(seed)), F.lit(1_000_000)) < share)

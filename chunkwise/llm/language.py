@@ -96,11 +96,11 @@ def fit(labelled: DataFrame, per_language: int = 500, centroids: int = 4, outsid
     total = counts.get(-1, 0)
     idf = np.array([np.log((1 + total) / (1 + counts.get(k, 0))) + 0.05 for k in range(DIMENSIONS)], np.float32)
     model = Centroids(idf, np.empty((0, DIMENSIONS), np.float32), [], np.empty(0))
-    for lang in sorted(r["lang"] for r in labelled.select("lang").distinct().collect()):
-        rows = bounded_sample(labelled.filter(F.col("lang") == lang), per_language).orderBy("doc_id", "text").collect()
-        texts = [r["text"] for r in rows if _LETTER.search(r["text"])]
-        if not texts:
-            continue
+    examples: dict[str, list[str]] = {}
+    for r in bounded_sample(labelled, per_language, by="lang").orderBy("lang", "doc_id", "text").collect():
+        if _LETTER.search(r["text"]):
+            examples.setdefault(r["lang"], []).append(r["text"])
+    for lang, texts in examples.items():
         x = np.concatenate([model.vectors(texts[i:i + ROWS]) for i in range(0, len(texts), ROWS)])
         centers = cluster(x, centroids)
         near = x @ centers.T
