@@ -16,6 +16,9 @@ A string of ``width`` bytes is judged repeated when it also starts anywhere else
 
 No task holds more than ``BLOCK`` fragments, or two blocks of them where more
 share one anchor; such blocks are compared pair by pair.
+
+Passages of many words are found in the same way, in texts where a code of
+``CODE`` letters stands for each word: there they are strings of one length.
 """
 
 from __future__ import annotations
@@ -28,7 +31,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chunkwise.llm.shingles import _BYTE, mix, utf8
+from chunkwise.llm.shingles import _BYTE, _SPACE, mix, utf8
 from chunkwise.llm.tables import read
 from chunkwise.plans.store import RunStore
 
@@ -38,10 +41,18 @@ ANCHOR = 64
 BLOCK = 20_000
 #: Bytes of text that are hashed at once, longer texts apart.
 CHUNK = 1 << 19
+#: Letters that stand for a word.  The first is from a range of its own, so codes only match as a whole.
+CODE = 6
 
 _BASE = 0x9E3779B97F4A7C15
 _BACK = pow(_BASE, -1, 1 << 64)
 _PAD = 255  # no byte of UTF-8
+#: By its first two bytes, whether a character is from a script without spaces between words.
+_UNSPACED = np.zeros(1 << 16, bool)
+for _low, _high in ((0xE0B8, 0xE0BB),  # Thai, Lao
+                    (0xE180, 0xE182), (0xE19E, 0xE19F),  # Burmese, Khmer
+                    (0xE2BA, 0xE9BF), (0xEFA4, 0xEFAB), (0xF0A0, 0xF0BF)):  # Chinese, Japanese
+    _UNSPACED[_low:_high + 1] = True
 
 
 def _powers(base: int, n: int) -> np.ndarray:
@@ -81,14 +92,59 @@ def fragments(data: np.ndarray, offsets: np.ndarray, width: int, anchor: int,
     return first, last, place, grams[place], own
 
 
-def _find(width: int, anchor: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _chunks(offsets: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Runs of texts of ``CHUNK`` bytes at most, or one longer text."""
+    start = 0
+    while start < len(offsets) - 1:
+        stop = max(start + 1, int(np.searchsorted(offsets, offsets[start] + CHUNK, side="right")) - 1)
+        yield start, stop
+        start = stop
+
+
+def word_starts(data: np.ndarray, texts: np.ndarray) -> np.ndarray:
+    """Where words begin in the bytes of texts that begin at ``texts``.
+
+    Words are parted by white space.  In scripts without it, each character is one.
+    """
+    follows = np.zeros(len(data) + 4, bool)  # the byte before ends a word
+    follows[1:len(data) + 1] = _SPACE[data]
+    follows[texts] = True
+    own = np.flatnonzero(_UNSPACED[data[:-1].astype(np.uint16) << 8 | data[1:]])
+    follows[own] = True
+    follows[own + np.where(data[own] >= 0xF0, 4, 3)] = True
+    return np.flatnonzero(follows[:len(data)] & ~_SPACE[data])
+
+
+def _word_codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts with a code in place of each word, and nothing between them."""
+    for batch in batches:
+        data, offsets = utf8(batch["text"])
+        for start, stop in _chunks(offsets):
+            part, local = data[offsets[start]:offsets[stop]], offsets[start:stop + 1] - offsets[start]
+            at = word_starts(part, local[:-1])
+            codes = np.empty((len(at), CODE), np.uint8)
+            if len(at):
+                part = part[at[0]:]
+                sizes = np.diff(at, append=at[0] + len(part))
+                place = np.arange(len(part)) - np.repeat(at - at[0], sizes)
+                values = np.where(_SPACE[part], np.uint64(0), _BYTE[part] * _powers(_BASE, int(sizes.max()))[place])
+                hashes = mix(np.add.reduceat(values, at - at[0]))
+                for k in range(CODE):
+                    codes[:, k] = hashes >> np.uint64(6 * k) & np.uint64(63)
+                codes[:, 0] += 64
+            ends = np.searchsorted(at, local) * CODE
+            texts = pa.Array.from_buffers(pa.large_string(), stop - start,
+                                          [None, pa.py_buffer(ends.astype(np.int64)), pa.py_buffer(codes)])
+            yield pa.RecordBatch.from_arrays([batch["key"][start:stop], texts.cast(pa.string())], names=["key", "text"])
+
+
+def _find(width: int, anchor: int, coded: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         powers = _powers(_BASE, CHUNK), _powers(_BACK, CHUNK)
-        for batch in batches:
+        for batch in _word_codes(batches) if coded else batches:
             data, offsets = utf8(batch["text"])
-            keys, start = batch["key"].to_numpy(zero_copy_only=False), 0
-            while start < len(keys):
-                stop = max(start + 1, int(np.searchsorted(offsets, offsets[start] + CHUNK, side="right")) - 1)
+            keys = batch["key"].to_numpy(zero_copy_only=False)
+            for start, stop in _chunks(offsets):
                 size = int(offsets[stop] - offsets[start])
                 if size >= len(powers[0]):
                     powers = _powers(_BASE, size), _powers(_BACK, size)
@@ -99,7 +155,6 @@ def _find(width: int, anchor: int) -> Callable[[Iterator[pa.RecordBatch]], Itera
                     [pa.array(keys[start:stop][text], pa.int64()), *(pa.array(x - local[text], pa.int32()) for x in (first, last, place)),
                      pa.array(gram.view(np.int64)), pa.array(own.view(np.int64))],
                     names=["key", "first", "last", "place", "anchor", "own"])
-                start = stop
     return found
 
 
@@ -160,13 +215,14 @@ def _sort(width: int) -> Callable[[pa.Table], pa.Table]:
 
 
 def repeated_spans(keyed: DataFrame, store: RunStore, width: int = WIDTH, anchor: int = ANCHOR,
-                   block: int = BLOCK) -> DataFrame:
+                   block: int = BLOCK, coded: bool = False) -> DataFrame:
     """Byte ranges (``key``, ``start``, ``stop``; they may overlap) that repeated strings cover.
 
-    ``keyed`` has ``key`` and ``text``.
+    ``keyed`` has ``key`` and ``text``.  With ``coded``, ``width`` and the ranges
+    are those of the texts' word codes.
     """
     found = store.write(keyed.mapInArrow(
-        _find(width, anchor), "key long, first int, last int, place int, anchor long, own long"), "fragments")
+        _find(width, anchor, coded), "key long, first int, last int, place int, anchor long, own long"), "fragments")
     kinds = store.write(found.groupBy("anchor", "own").agg(
         F.count("*").alias("n"), F.min(F.struct("key", "first", "last", "place")).alias("one")), "kinds")
     whole = (found.join(kinds.filter("n > 1").select("anchor", "own"), ["anchor", "own"])
@@ -183,6 +239,8 @@ def repeated_spans(keyed: DataFrame, store: RunStore, width: int = WIDTH, anchor
               .withColumn("share", F.when(blocks > 1, F.col("anchor")).otherwise(F.pmod("anchor", F.lit(shares))))
               .groupBy("key").agg(F.collect_list(F.struct("share", "pair", "first", "last", "place")).alias("cuts")))
     raw = F.col("text").cast("binary")
+    if coded:  # not before the first step, which would keep a second Python worker for each task
+        keyed = keyed.mapInArrow(_word_codes, "key long, text string")
     partly = (keyed.join(wanted, "key")
               .select("key", F.explode(F.transform("cuts", lambda c: F.struct(
                   c["share"].alias("share"), c["pair"].alias("pair"), c["first"].alias("first"), c["place"].alias("place"),
@@ -201,19 +259,29 @@ def _merge(starts: list[int], stops: list[int]) -> list[tuple[int, int]]:
     return merged
 
 
-def without_repeats(documents: DataFrame, width: int = WIDTH, digest: bool = False, **options) -> DataFrame:
+def _in_bytes(raw: bytes, spans: list[dict]) -> list[dict]:
+    """Spans of word codes as spans of the text itself, up to the next word."""
+    at = [*word_starts(np.frombuffer(raw, np.uint8), np.zeros(1, np.int64)).tolist(), len(raw)]
+    return [{"start": at[-(-s["start"] // CODE)], "stop": at[s["stop"] // CODE]} for s in spans]
+
+
+def without_repeats(documents: DataFrame, width: int = WIDTH, digest: bool = False, words: int | None = None,
+                    **options) -> DataFrame:
     """The documents with repeated strings cut out of ``text``, and what was cut.
 
     Adds ``n_bytes``, ``n_removed`` and ``n_spans`` to the columns of ``documents``.
     Every copy goes, the first included.  Where a cut would leave part of a
     character, that part goes too, but isn't counted.  With ``digest`` the
     result has ``kept_sha256``, over the exact bytes left, in place of ``text``.
+    With ``words``, what goes is every repeated passage of more than so many words,
+    however many bytes it has, with the white space after it.
     A null text stays null and counts as empty; rows without an id, with equal
     ids or wholly equal are texts like any other.
     """
     store = RunStore(documents.sparkSession, "repeats")
     key = F.xxhash64("doc_id", "text", F.lit(1))
-    spans = repeated_spans(documents.select(key.alias("key"), "text"), store, width, **options)
+    spans = repeated_spans(documents.select(key.alias("key"), "text"), store,
+                           width if words is None else (words + 1) * CODE, coded=words is not None, **options)
     cuts = spans.groupBy("key").agg(F.collect_set(F.struct("start", "stop")).alias("_cuts")).withColumnRenamed("key", "_key")
     added = ["n_bytes", "n_removed", "n_spans"] + ["kept_sha256"] * digest
     kept = [c for c in documents.columns if c not in added and not (digest and c == "text")]
@@ -226,6 +294,8 @@ def without_repeats(documents: DataFrame, width: int = WIDTH, digest: bool = Fal
             for text, found in zip(batch["text"], batch["_cuts"], strict=True):
                 raw = (text.as_py() or "").encode()
                 found = found.as_py() or []
+                if found and words is not None:
+                    found = _in_bytes(raw, found)
                 gone = _merge([c["start"] for c in found], [c["stop"] for c in found])
                 edges = [0, *(x for pair in gone for x in pair), len(raw)]
                 rest = b"".join(raw[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True))

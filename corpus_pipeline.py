@@ -30,8 +30,8 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without the 400-byte strings that occur elsewhere too."""
-    return (repeats.without_repeats(docs).withColumn("n_chars", F.length("text").cast("long"))
+    """Documents without the passages of over 50 words that occur elsewhere too."""
+    return (repeats.without_repeats(docs, words=50).withColumn("n_chars", F.length("text").cast("long"))
             .select(*docs.columns))
 
 

@@ -2,10 +2,13 @@
 
 import hashlib
 import random
+import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
+import corpus_pipeline
 from chunkwise.llm import repeats
 
 
@@ -56,3 +59,34 @@ def test_texts_are_cut_and_columns_stay(spark):
     assert [r.text for r in got] == ["First. End.", "Other.", "Alone.", None]
     assert [r.start for r in got] == ["a", "b", None, None]
     assert repeats.without_repeats(docs.limit(0)).count() == 0
+
+
+def brute_words(texts, words):
+    """The words that are left of every text."""
+    split = [re.findall(r"[一-鿿]|[^\s一-鿿]+", t or "") for t in texts]
+    count = Counter(tuple(w[i:i + words + 1]) for w in split for i in range(len(w) - words))
+    out = []
+    for w in split:
+        gone = {i + k for i in range(len(w) - words) if count[tuple(w[i:i + words + 1])] > 1 for k in range(words + 1)}
+        out.append([x for i, x in enumerate(w) if i not in gone])
+    return out
+
+
+def test_repeated_passages_match_brute_force(spark):
+    r = random.Random(3)
+    some = lambda n: "".join(r.choice(["a", "bc", "Bc", "é", "word", "longer-word", "日", "本語"]) + r.choice(" \n ") for _ in range(n))
+    passages = [some(n) for n in (6, 11, 12, 13, 30)]
+    texts = [None, "", " ", "x " * 40] + [some(r.choice([0, 5, 20])) + r.choice(passages) + r.choice(["", some(9)]) for _ in range(60)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    got = {r.doc_id: r.text for r in repeats.without_repeats(docs, words=12, anchor=18).collect()}
+    assert [re.findall(r"[一-鿿]|[^\s一-鿿]+", got[i] or "") for i in range(len(texts))] == brute_words(texts, 12)
+
+
+def test_pipeline_cuts_passages_of_over_50_words(spark):
+    words = [f"w{i}" for i in range(200)]
+    long, short = " ".join(words[:51]), " ".join(words[100:150])  # both are under 400 bytes
+    docs = spark.createDataFrame([(i, f"{a} {long} {b} {short} {c}") for i, (a, b, c) in enumerate(["abc", "def"])],
+                                 "doc_id long, text string").withColumn("n_chars", F.length("text").cast("long"))
+    got = corpus_pipeline.cut_repeats(spark, docs, "").orderBy("doc_id").collect()
+    assert [r.text for r in got] == [f"a b {short} c", f"d e {short} f"]
+    assert [r.n_chars for r in got] == [len(r.text) for r in got]
