@@ -24,9 +24,18 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents linked by similar word shingles, the one with the smallest id."""
-    copies = similar.near_duplicates(docs).filter("component_id < doc_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """Of documents linked by similar word shingles, the one with the smallest id, once.
+
+    Of rows that share an id, the one with the longest text stays.  Rows without
+    an id go by a hash of the row, above usual ids, so that their copies are found too.
+    """
+    own = F.shiftrightunsigned(F.xxhash64(*docs.columns), 2) + F.lit(1 << 62)
+    keyed = docs.withColumn("_id", F.coalesce("doc_id", own))
+    copies = (similar.near_duplicates(keyed.select(F.col("_id").alias("doc_id"), "text"))
+              .filter("component_id < doc_id").select(F.col("doc_id").alias("_id")))
+    row = F.struct(F.length("text").alias("_length"), *docs.columns)
+    return keyed.join(copies, "_id", "left_anti").groupBy("_id").agg(F.max(row).alias("row")).select(
+        *[F.col("row")[c].alias(c) for c in docs.columns])
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
