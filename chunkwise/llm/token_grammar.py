@@ -31,7 +31,6 @@ VOCABULARY, END = "byte_bpe_50k.json", 2
 BLOCK = 1_000_000
 #: A pair becomes a rule when a block holds it so often.
 FREQUENT = 24
-ROUNDS = 5
 REMEMBERED = 400_000
 _SLOTS, _ODD = 20, np.uint64(0x9E3779B97F4A7C15)
 
@@ -76,20 +75,29 @@ def compress(ids: np.ndarray, base: int, frequent: int = FREQUENT) -> tuple[np.n
     """Re-Pair: rules (pairs of symbols), the length of each rule's expansion, and the rest.
 
     Symbol ``base + k`` stands for rule k.  Every round makes rules of many
-    frequent pairs at once.  Pairs are counted in a table of hash slots; of two
-    pairs in one slot, one waits for a later round.
+    frequent pairs at once, until none is left or the symbols run out.  Pairs are
+    counted in a table of hash slots; of two pairs in one slot, one waits until
+    no other pair is frequent.
     """
     seq, rules = ids.astype(np.uint32), np.empty((0, 2), np.uint32)
     room = max(0, 65536 - base)
-    for _ in range(ROUNDS):
-        if len(seq) < 2 or len(rules) >= room:
-            break
+    while len(seq) > 1 and len(rules) < room:
         key = seq[:-1].astype(np.uint64) << np.uint64(32) | seq[1:]
         slot = (key * _ODD >> np.uint64(64 - _SLOTS)).astype(np.int32)
         owner = np.zeros(1 << _SLOTS, np.uint64)
         owner[slot] = key
-        own = (owner[slot] == key) & (seq[:-1] != END) & (seq[1:] != END)
+        inside = (seq[:-1] != END) & (seq[1:] != END)
+        own = (owner[slot] == key) & inside
         count = np.bincount(slot[own], minlength=1 << _SLOTS)
+        if count.max() < frequent:
+            waiting = np.flatnonzero(inside & ~own)
+            together = np.bincount(slot[waiting], minlength=1 << _SLOTS)
+            waiting = waiting[together[slot[waiting]] >= frequent]
+            _, first, n = np.unique(key[waiting], return_index=True, return_counts=True)
+            first = waiting[first[n >= frequent]]
+            owner[slot[first]] = key[first]
+            own = (owner[slot] == key) & inside
+            count = np.bincount(slot[own], minlength=1 << _SLOTS)
         chosen = np.flatnonzero(count >= frequent)
         chosen = chosen[np.argsort(-count[chosen], kind="stable")][:room - len(rules)]
         if not len(chosen):

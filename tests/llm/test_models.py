@@ -76,6 +76,17 @@ def test_grammar_round_trip():
     assert len(token_grammar.compress(np.full(5001, 7), 50_257)[2]) < 500
 
 
+def test_grammar_leaves_no_frequent_pair(monkeypatch):
+    r = np.random.default_rng(2)
+    passage = r.integers(3, 50_000, 1000)
+    ids = np.concatenate([np.append(passage, k) for k in range(3, 43)])
+    for slots in (20, 6):  # with few slots, many pairs have to wait
+        monkeypatch.setattr(token_grammar, "_SLOTS", slots)
+        rules, lengths, rest = token_grammar.compress(ids, 50_257)
+        assert (token_grammar.expand(rest, rules, 50_257) == ids).all()
+        assert lengths.max() == 1000 and len(rest) == 80
+
+
 def test_languages(spark, data_dir):
     documents = read(spark, f"{data_dir}/sf0.01", "documents")
     out = language.held_out(2, 4)
