@@ -3,6 +3,8 @@
 Per host the segments of a path form a tree.  Segments that vary (they hold
 digits, or nearly every URL has its own) become the wildcard ``*``; sibling
 branches whose labelled URLs are blocked at about the same rate are merged.
+The tree has a few levels everywhere, and more where a template still holds both
+allowed and blocked URLs.
 A template's share of blocked URLs is smoothed towards that of its parent, and
 at the top towards that of equal first segments on all hosts, so templates
 without labels of their own still get a verdict.  Labels are the verdicts of
@@ -15,6 +17,8 @@ is no larger than its distinct templates.
 
 from __future__ import annotations
 
+import functools
+import itertools
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -50,11 +54,10 @@ def matching_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]])
     return found
 
 
-def _masked(path: Column, depth: int) -> Column:
-    """Path segments with digits as ``*``; what lies below ``depth`` becomes one last segment."""
-    parts = F.transform(F.filter(F.split(path, "/"), lambda s: s != ""),
-                        lambda s: F.when(s.rlike("[0-9]"), F.lit("*")).otherwise(s))
-    return F.when(F.size(parts) > depth, F.concat(F.slice(parts, 1, depth - 1), F.array(F.lit("**")))).otherwise(parts)
+def _masked(path: Column) -> Column:
+    """Path segments, those with digits as ``*``."""
+    return F.transform(F.filter(F.split(path, "/"), lambda s: s != ""),
+                       lambda s: F.when(s.rlike("[0-9]"), F.lit("*")).otherwise(s))
 
 
 def template_purity(paths: DataFrame, depth: int, store: RunStore, strength: float = 4.0,
@@ -65,7 +68,8 @@ def template_purity(paths: DataFrame, depth: int, store: RunStore, strength: flo
     becomes a wildcard where its parent has at least ``many`` different values
     and these are more than ``varied`` of its URLs.  Branches within ``alike``
     standard errors of their siblings' common rate are merged.  ``strength`` is
-    how many labelled URLs the parent's rate counts for.  Each level is written to
+    how many labelled URLs the parent's rate counts for.  After ``depth`` levels,
+    only templates with both labels and longer paths go on.  Each level is written to
     ``store``, or the plan would grow fivefold with every one.
     """
     rate = lambda n, blocked, prior: (F.col(blocked) + F.lit(strength) * prior) / (F.col(n) + F.lit(strength))
@@ -76,11 +80,12 @@ def template_purity(paths: DataFrame, depth: int, store: RunStore, strength: flo
                 .join(total, F.lit(True))
                 .select("first", rate("_l", "_k", (F.col("_b") + 1) / (F.col("_n") + 2)).alias("purity")))
     tree = paths.withColumn("first", first).join(anywhere, "first").withColumn("node", F.lit(""))
-    for level in range(depth):
+    done = []
+    for level in itertools.count():
         segment = F.coalesce(F.get("parts", F.lit(level)), F.lit(""))
         tree = tree.withColumn("segment", segment)
         children = (tree.groupBy("host", "node", "segment")
-                    .agg(F.sum("n").alias("n"), F.sum("labelled").alias("labelled"),
+                    .agg(F.sum("n").alias("n"), F.max(F.size("parts")).alias("longest"), F.sum("labelled").alias("labelled"),
                          F.sum("blocked").alias("blocked")))
         parents = (children.groupBy("host", "node")
                    .agg(F.count("*").alias("values"), F.sum("n").alias("urls"),
@@ -92,15 +97,22 @@ def template_purity(paths: DataFrame, depth: int, store: RunStore, strength: flo
                   .otherwise(F.col("segment")))
         branches = children.join(parents, ["host", "node"]).withColumn("branch", branch)
         sums = (branches.groupBy("host", "node", "branch")
-                .agg(F.sum("labelled").alias("_l"), F.sum("blocked").alias("_b")))
+                .agg(F.sum("labelled").alias("_l"), F.sum("blocked").alias("_b"),
+                     ((F.sum("blocked") > 0) & (F.sum("blocked") < F.sum("labelled"))
+                      & (F.max("longest") > level + 1)).alias("mixed")))
         named = (branches.select("host", "node", "segment", "branch").join(sums, ["host", "node", "branch"])
-                 .select("host", "node", "segment", "branch", "_l", "_b"))
+                 .select("host", "node", "segment", "branch", "_l", "_b", "mixed"))
         tree = (tree.join(named, ["host", "node", "segment"])
                 .withColumn("purity", rate("_l", "_b", F.col("purity")))
                 .withColumn("node", F.concat_ws("/", "node", "branch"))
                 .drop("branch", "_l", "_b", "segment"))
         tree = store.write(tree, f"level-{level}")  # or the plan would grow fivefold with each level
-    return tree.select("host", "parts", "purity", F.col("node").alias("template"))
+        if level + 1 >= depth:
+            done.append(tree.filter("not mixed").select("host", "parts", "purity", F.col("node").alias("template")))
+            tree = tree.filter("mixed")
+            if tree.isEmpty():
+                return functools.reduce(DataFrame.union, done)
+        tree = tree.drop("mixed")
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES, depth: int = 3,
@@ -114,7 +126,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES, depth
     host, path = split_url(F.col("url"))
     judged = (pages.select("page_id", host.alias("host"), path.alias("path"))
               .withColumn("found", matching_rule(F.col("host"), F.col("path"), rules))
-              .withColumn("parts", _masked(F.col("path"), depth)))
+              .withColumn("parts", _masked(F.col("path"))))
     judged = store.write(judged.select("page_id", "host", "path", "parts", F.col("found.rule").alias("rule"),
                                        F.col("found.verdict").alias("ruled")), "judged")
     paths = store.write(judged.groupBy("host", "parts").agg(

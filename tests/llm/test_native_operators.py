@@ -98,6 +98,16 @@ def test_urls(spark, empty):
     assert (got[10].verdict, got[11].verdict) == ("block", "allow")  # learned from other hosts
 
 
+def test_deep_branches_get_their_own_verdict(spark):
+    start = "site.net/a/b/c/d/"
+    rules = (("block", start + "bad/1"), ("allow", start + "good/1"))
+    urls = [f"http://{start}{kind}/{n}" for kind in ("bad", "good") for n in [*range(100, 130), 2]]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    got = {r.page_id: r for r in url_templates.judge_urls(pages, rules).collect()}
+    assert len(got) == len(urls)
+    assert [(got[i].rule, got[i].verdict) for i in (30, 61)] == [(None, "block"), (None, "allow")]
+
+
 def brute_counts(text):
     words = WORD.findall(text or "")
     windows = [tuple(words[i:i + 8]) for i in range(len(words) - 7)]
