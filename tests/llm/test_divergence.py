@@ -4,6 +4,10 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import pyarrow as pa
+import pytest
+
+from chunkwise.llm import divergence
 from chunkwise.llm.divergence import frequent_terms, source_divergence
 from chunkwise.plans.store import RunStore
 
@@ -55,12 +59,17 @@ def test_divergence_equals_plain_counting(spark):
     assert ("fr", "s1", "pair", "s2", 0, 1) in got
 
 
-def test_refined_prefixes_leave_the_frequent_terms(spark):
-    rows = [("en", found(text)) for text, *_ in made_up()]
-    docs = spark.createDataFrame(rows, "lang string, terms array<string>")
+@pytest.mark.parametrize("slice_bytes", [1, 3000, 1 << 24])
+def test_refined_prefixes_leave_the_frequent_terms(spark, monkeypatch, slice_bytes):
+    monkeypatch.setattr(divergence, "SLICE", slice_bytes)
+    texts = pa.array([text for text, *_ in made_up()])
+    number = pa.array([7] * len(texts), pa.int64())
+    slices = [row for part in divergence._sliced([pa.record_batch([texts, number, number], ["text", "lang", "group"])])
+              for row in part.to_pylist()]
+    slices = spark.createDataFrame(slices, divergence._SLICES_SQL)
+    counts = Counter(t for text in texts.to_pylist() for t in set(found(text)))
     for least in (1, 5, 40):
-        kept = {r.term for r in frequent_terms(docs, least, RunStore(spark, f"terms-{least}")).collect()}
-        counts = Counter(t for _, terms in rows for t in set(terms))
+        kept = {r.term.decode() for r in frequent_terms(slices, least, RunStore(spark, f"terms-{least}")).collect()}
         assert kept == {t for t, n in counts.items() if n >= least}
 
 
