@@ -187,9 +187,12 @@ def _differences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _share(count: Column, total: Column, vocabulary: Column) -> Column:
-    """1 + floor(PARTS * (count + SMOOTHING) / (total + SMOOTHING * vocabulary)), exactly."""
+    """1 + floor(PARTS * (count + SMOOTHING) / (total + SMOOTHING * vocabulary)), exactly.
+
+    Without a vocabulary there is nothing to share, and the result has no meaning.
+    """
     above = F.lit(PARTS).cast("decimal(10,0)") * (count + SMOOTHING).cast("decimal(20,0)")
-    below = (total + SMOOTHING * vocabulary).cast("decimal(20,0)")
+    below = F.greatest(total + SMOOTHING * vocabulary, F.lit(1)).cast("decimal(20,0)")
     return F.lit(1) + F.call_function("div", above, below)
 
 
@@ -240,8 +243,7 @@ def source_divergence(documents: DataFrame, least: int = 30, top: int = 50) -> D
     found = F.map_from_entries("own")
     shares = by_term.select("lang", F.transform("sources", lambda s: s["source"]).alias("sources"), F.transform(
         "sources", lambda s: F.coalesce(found[s["source"]], s["none"])).alias("shares"))
-    pairs = (shares
-             .mapInArrow(_differences, "lang string, source string, item string, value long")
+    pairs = (shares.mapInArrow(_differences, "lang string, source string, item string, value long")
              .groupBy("lang", "source", "item").agg(F.sum("value").alias("value")))
     others = groups.select("lang", F.col("source").alias("item"))
     pairs = (groups.select("lang", "source").join(others, "lang").filter("source != item")
