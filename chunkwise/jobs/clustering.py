@@ -12,16 +12,18 @@ from pyspark.sql import functions as F
 
 from chunkwise.jobs.common import (dataset_params, keyed, round_counts, text_points,
                                    vector_points)
+from chunkwise.operators.absorb import summaries_table
 from chunkwise.operators.kmedians import assign, farthest_first_seeds, kmedians
 from chunkwise.operators.profile import coordinate_profile
 from chunkwise.operators.small import centers_frame, collect_small, local_frame
 from chunkwise.params import ClusterParams, iteration_budget, seed_count
 from chunkwise.plans.bootstrap import Bootstrap
-from chunkwise.plans.chunked import ChunkedRun, cluster_chunks
+from chunkwise.plans.chunked import REPORT_SCHEMA, ChunkedRun, cluster_chunks
 from chunkwise.plans.store import RunStore
 from chunkwise.sources import landing, tables
 from chunkwise.sources.sinks import (SHARDS, read_assignments, read_round_report, write_assignments,
                                      write_round_report)
+from chunkwise.sources.vectors import failure_counts
 
 K_SWEEP = range(2, 17)  # numbers of clusters tried by the k sweep
 
@@ -109,7 +111,14 @@ def bootstrap_model(spark: SparkSession, root: str) -> DataFrame:
     """Status and label of every first-chunk point after the model build."""
     b = first_chunk_bootstrap(spark, root, "bootstrap")
     out = b.store.write(b.outcome(), "outcome")
-    b.state()
+    state, retained = b.state(), out.where(F.col("label").isNull())
+    b.store.write(summaries_table(spark, state), "summaries")
+    b.store.write(retained.select("key", "point_id", "round_id", "features"), "retained")
+    n_retained = {int(r["key"]): int(r["n"]) for r in collect_small(
+        retained.groupBy("key").agg(F.count(F.lit(1)).alias("n")))}
+    b.store.write(spark.createDataFrame(
+        [(k, 1, len(c), sum(v[0] for v in c.values()), 0, 0, n_retained.get(k, 0)) for k, c in sorted(state.items())],
+        REPORT_SCHEMA), "report")
     return _ds(out.select("key", "point_id", "status", "label"))
 
 
@@ -157,11 +166,14 @@ def choose_k_sweep(spark: SparkSession, root: str) -> DataFrame:
 # Whole runs ------------------------------------------------------------------
 
 def run_vector_chunks(spark: SparkSession, root: str, name: str = "vector-chunks") -> ChunkedRun:
-    """The chunked clustering of every vector dataset with default parameters."""
-    params = dataset_params(spark, root, "vector")
+    """The chunked clustering of every vector dataset with default parameters.
+
+    Rows that hold no point are counted in the run's ``failures`` table, by reason.
+    """
+    params, store = dataset_params(spark, root, "vector"), RunStore(spark, name)
+    store.write(failure_counts(tables.vectors(spark, root), tables.datasets(spark, root)), "failures")
     pts = keyed(vector_points(spark, root))
-    return cluster_chunks(pts, params, RunStore(spark, name), last_round=round_counts(
-        spark, root))
+    return cluster_chunks(pts, params, store, last_round=round_counts(spark, root))
 
 
 def run_text_chunks(spark: SparkSession, root: str, name: str = "text-chunks") -> ChunkedRun:
@@ -178,6 +190,13 @@ def run_text_chunks(spark: SparkSession, root: str, name: str = "text-chunks") -
         spark, root))
 
 
+def run_all_chunks(spark: SparkSession, root: str, name: str = "all-chunks") -> ChunkedRun:
+    """The chunked clustering of every dataset, vector and text, in one run."""
+    pts = keyed(vector_points(spark, root)).select("key", "round_id", "point_id", "features").unionByName(
+        keyed(text_points(spark, root)).select("key", "round_id", "point_id", "features"))
+    return cluster_chunks(pts, dataset_params(spark, root), RunStore(spark, name), last_round=round_counts(spark, root))
+
+
 def cluster_vector_chunks(spark: SparkSession, root: str) -> DataFrame:
     """Final label of every vector point id: learned on round 1, absorbed later, swept."""
     return _ds(run_vector_chunks(spark, root).labels)
@@ -243,13 +262,18 @@ def run_all_configs(spark: SparkSession, root: str, name: str = "run-configs") -
     rounds = round_counts(spark, root)
     ds_of = {int(r["run_id"]): int(r["dataset_id"]) for r in collect_small(runs)}
     last = {run: rounds.get(ds, 0) for run, ds in ds_of.items()}
-    run = cluster_chunks(per_run, params, RunStore(spark, name), last_round=last)
+    store = RunStore(spark, name)
+    run = cluster_chunks(per_run, params, store, last_round=last)
+    run.labels = store.write(run.labels, "labels")
     run.run_dataset = local_frame(spark, sorted(ds_of.items()), "key BIGINT, dataset_id BIGINT")
     return run
 
 
 def cluster_all_run_configs(spark: SparkSession, root: str) -> DataFrame:
-    """Labels of every point for every requested run configuration."""
+    """Labels of every point for every requested run configuration.
+
+    The run's folder keeps them, with a report per run and round.
+    """
     run = run_all_configs(spark, root)
     return run.labels.join(run.run_dataset, "key").select(
         F.col("key").alias("run_id"), "dataset_id", "point_id", "cluster_id")
@@ -260,15 +284,20 @@ def run_agreement(spark: SparkSession, root: str) -> DataFrame:
 
     Computed from the contingency table of the two labelings (pairs of
     points are never enumerated): agreeing pairs are C(n, 2) plus twice the
-    pairs together in both, minus the pairs together in either.
+    pairs together in both, minus the pairs together in either.  Runs that share
+    no point agree.
     """
+    runs = tables.run_configs(spark, root).select("dataset_id", F.col("run_id").alias("run_a"))
+    runs = runs.join(runs.withColumnRenamed("run_a", "run_b"), "dataset_id").where(F.col("run_a") < F.col("run_b"))
     labels = cluster_all_run_configs(spark, root)
     a = labels.select("dataset_id", F.col("run_id").alias("run_a"), "point_id",
                       F.col("cluster_id").alias("la"))
     b = labels.select("dataset_id", F.col("run_id").alias("run_b"), "point_id",
                       F.col("cluster_id").alias("lb"))
     both = a.join(b, ["dataset_id", "point_id"]).where(F.col("run_a") < F.col("run_b"))
-    return rand_index(both, ["dataset_id", "run_a", "run_b"], "la", "lb")
+    pair = ["dataset_id", "run_a", "run_b"]
+    return runs.join(rand_index(both, pair, "la", "lb"), pair, "left").select(
+        *pair, F.coalesce("n_points", F.lit(0)).alias("n_points"), F.coalesce("rand_index", F.lit(1.0)).alias("rand_index"))
 
 
 def _pairs(n: F.Column) -> F.Column:

@@ -226,18 +226,24 @@ def absorb_batch(spark: SparkSession, root: str) -> DataFrame:
                          "distance")
 
 
-def fold_rounds(spark: SparkSession, root: str, name: str, sweep: bool) -> ChunkedRun:
-    """Every round of every vector dataset absorbed in order into its latest saved model."""
+def fold_rounds(spark: SparkSession, root: str, name: str, sweep: bool, store: RunStore | None = None) -> ChunkedRun:
+    """Every round of every vector dataset absorbed in order into its latest saved model.
+
+    With the ``store`` of a run that stopped, it goes on after the last committed round.
+    """
     params = dataset_params(spark, root, "vector")
     state = {k: v for k, v in saved_state(spark, root).items() if k in params}
     pts = keyed(common_vector_points(spark, root))
-    return cluster_chunks(pts, params, RunStore(spark, name), last_round=round_counts(
+    return cluster_chunks(pts, params, store or RunStore(spark, name), last_round=round_counts(
         spark, root), sweep=sweep, initial=state, start_round=1)
 
 
-def absorb_chunk_into_model(spark: SparkSession, root: str) -> DataFrame:
-    """Final summaries after folding every round into the latest saved model."""
-    run = fold_rounds(spark, root, "fold-rounds", sweep=False)
+def absorb_chunk_into_model(spark: SparkSession, root: str, store: RunStore | None = None) -> DataFrame:
+    """Final summaries after folding every round into the latest saved model.
+
+    Give the same ``store`` again to resume a run that stopped.
+    """
+    run = fold_rounds(spark, root, "fold-rounds", sweep=False, store=store)
     params = dataset_params(spark, root, "vector")
     final = {k: v for k, v in saved_state(spark, root).items() if k in params}
     final.update(run.final_state)

@@ -82,7 +82,8 @@ def assign(points: DataFrame, centers: DataFrame) -> DataFrame:
         *points.columns, F.col("_b.cluster_id").alias("cluster_id"), F.col("_b.l1").alias("l1"))
 
 
-def _center_arrays(frame: DataFrame) -> DataFrame:
+def center_arrays(frame: DataFrame) -> DataFrame:
+    """One row per model key with ``clusters``: its centers, as :func:`assign` takes them."""
     return frame.groupBy("key").agg(F.array_sort(F.collect_list(
         F.struct("cluster_id", "center"))).alias("clusters"))
 
@@ -110,11 +111,11 @@ def kmedians(sample: DataFrame, initial: Centers, budgets: dict[int, int],
         if not active:
             break
         act = set(active)
-        cur = _center_arrays(centers_frame(spark, current, act))
+        cur = center_arrays(centers_frame(spark, current, act))
         assigned = assign(sample, cur)
         if with_trace:
             if t > 1:
-                prev = _center_arrays(centers_frame(spark, previous, act)).withColumnRenamed(
+                prev = center_arrays(centers_frame(spark, previous, act)).withColumnRenamed(
                     "clusters", "_prev")
                 p = assign(sample, prev.withColumnRenamed("_prev", "clusters")).select(
                     "key", "point_id", F.col("cluster_id").alias("_pc"))
@@ -127,19 +128,23 @@ def kmedians(sample: DataFrame, initial: Centers, budgets: dict[int, int],
             for r in collect_small(stats):
                 trace[int(r["key"])].append((t, float(r["cost"]),
                                              None if r["moved"] is None else int(r["moved"])))
-        coords = exploded_coordinates(assigned, ["key", "cluster_id"])
+        # The last assignment needs no new centers.
+        updating = [k for k in active if t < budgets[k]]
+        done.update({k: t for k in active if t == budgets[k]})
+        if not updating:
+            continue
+        coords = exploded_coordinates(assigned.where(F.col("key").isin(updating)), ["key", "cluster_id"])
         med = exact_median(coords, ["key", "cluster_id", "dim"])
-        updated: Centers = {k: dict(current[k]) for k in active}
+        updated: Centers = {k: dict(current[k]) for k in updating}
         per_cluster: dict[tuple, dict[int, float]] = {}
         for r in collect_small(med):
             per_cluster.setdefault((int(r["key"]), int(r["cluster_id"])), {})[
                 int(r["dim"])] = float(r["median"])
         for (k, cid), dims in per_cluster.items():
             updated[k][cid] = [dims[j] for j in sorted(dims)]
-        for k in active:
+        for k in updating:
             previous[k] = current[k]
-            if updated[k] == current[k] or t == budgets[k]:
-                # Fixed point, or the last assignment: keep the centers it used.
+            if updated[k] == current[k]:  # a fixed point: every later assignment would be the same
                 done[k] = t
             else:
                 current[k] = updated[k]

@@ -75,11 +75,3 @@ def model_arrays(summaries: DataFrame, key_cols: list[str], cluster_col: str = "
         fields.append(F.col("mean").alias("center"))
     return m.groupBy(*key_cols).agg(
         F.array_sort(F.collect_list(F.struct(*fields))).alias("clusters"))
-
-
-def center_arrays(centers: DataFrame, key_cols: list[str], cluster_col: str = "cluster_id",
-                  center_col: str = "center") -> DataFrame:
-    """One row per model key with ``clusters``: ``array<struct<cluster_id, center>>``."""
-    return centers.groupBy(*key_cols).agg(F.array_sort(F.collect_list(F.struct(
-        F.col(cluster_col).cast("int").alias("cluster_id"),
-        F.col(center_col).alias("center")))).alias("clusters"))

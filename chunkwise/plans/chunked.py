@@ -126,8 +126,8 @@ def cluster_chunks(points: DataFrame, params: dict[int, ClusterParams], store: R
     With them, rounds from ``start_round`` on are absorbed into the given
     summaries, and keys without summaries are left out.
 
-    The summaries after each round are written last, and so commit it: a rerun
-    on the same store goes on after the last round that has them.
+    The summaries after each round are written and committed last: a rerun on the
+    same store goes on after the last round that has them.
     """
     spark = points.sparkSession
     width = max_width(params)
@@ -176,6 +176,7 @@ def cluster_chunks(points: DataFrame, params: dict[int, ClusterParams], store: R
         if started:
             history.append(store.write(summaries_table(spark, state, {"round_id": r}), f"summaries_{r}")
                            .where(F.col("key").isin(list(started))))
+            store.commit(f"summaries_{r}")
         sizes_after[r] = {k: (len(v), sum(c[0] for c in v.values())) for k, v in state.items()}
 
     rounds = _union(round_tables) if round_tables else spark.createDataFrame(
@@ -195,8 +196,9 @@ def cluster_chunks(points: DataFrame, params: dict[int, ClusterParams], store: R
 
     labels = final_labels(rounds, sweep_rows)
 
-    report = _report(spark, rounds, sweep_rows, sizes_after, final_state, boot_round, span,
-                     last_round or {}, sweep)
+    covered = {k: r for k, r in (last_round or {}).items() if k in span or k in params and initial is None}
+    report = store.write(_report(spark, rounds, sweep_rows, sizes_after, final_state, boot_round, span,
+                                 covered, sweep), "report")
     columns = ["key", "round_id", "cluster_id", "n", "sum", "sumsq"]
     summaries = (_union(history) if history else summaries_table(spark, {}, {"round_id": 0})).select(*columns)
     return ChunkedRun(labels=labels, report=report, summaries=summaries, rounds=rounds,
@@ -218,6 +220,7 @@ def _report(spark, rounds: DataFrame, sweep_rows: DataFrame, sizes_after: dict,
 
     An id stays retained from its first rejection until the sweep, so the
     retained count after round r is the number of ids first rejected by r.
+    A model without points has a row of zeros for each round of ``last_round``.
     """
     first_rejected = rounds.where(F.col("label").isNull()).groupBy("key", "point_id").agg(
         F.min("round_id").alias("first"))
@@ -229,12 +232,12 @@ def _report(spark, rounds: DataFrame, sweep_rows: DataFrame, sizes_after: dict,
     swept_in = {int(r["key"]): int(r["n"]) for r in collect_small(
         sweep_rows.where(F.col("label") >= 0).groupBy("key").agg(F.count(F.lit(1)).alias("n")))}
     rows = []
-    for key in sorted(span):
-        last = max(last_round.get(key, 0), span[key][1])
+    for key in sorted(span.keys() | last_round.keys()):
+        last = max(last_round.get(key, 0), span.get(key, (0, 0))[1])
         retained = 0
         for r in range(1, last + 1):
             retained += entered.get(key, {}).get(r, 0)
-            clusters, points = sizes_after.get(r, {}).get(key, (0, 0)) if r >= boot_round[key] else (0, 0)
+            clusters, points = sizes_after.get(r, {}).get(key, (0, 0)) if r >= boot_round.get(key, 0) else (0, 0)
             ret = retained
             if r == last and sweep:
                 st = final_state.get(key, {})

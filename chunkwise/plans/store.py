@@ -42,13 +42,21 @@ class RunStore:
         # Read back with the written schema: an empty table has no file to infer it from.
         return self.read(name, df.schema)
 
+    def commit(self, name: str) -> None:
+        """Mark table ``name`` as wholly written.
+
+        The marker is a table of one row, so it is there as a whole or not at all.
+        """
+        self.spark.range(1).coalesce(1).write.mode("overwrite").parquet(self.path(f"{name}-committed"))
+
     def find(self, name: str, schema: str) -> DataFrame | None:
-        """Table ``name`` if an earlier run on this folder finished writing rows to it."""
+        """Table ``name`` if an earlier run on this folder committed it."""
         try:
-            table = self.read(name, schema)
+            if self.read(f"{name}-committed", "id BIGINT").isEmpty():
+                return None
         except AnalysisException:
             return None
-        return None if table.isEmpty() else table
+        return self.read(name, schema)
 
     def read(self, name: str, schema=None) -> DataFrame:
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)

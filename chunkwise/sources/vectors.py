@@ -45,6 +45,15 @@ def classify_vectors(rows: DataFrame, catalog: DataFrame) -> DataFrame:
         F.col("features"), F.col("dims"), F.col("_known").isNotNull())).drop("_known")
 
 
+def failure_counts(rows: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Per dataset and reason, how many rows fail validation; a row delivered twice counts once."""
+    cat = F.broadcast(catalog.select("dataset_id", "dims", F.lit(True).alias("_known")))
+    reason = failure_reason(F.col("features"), F.col("dims"), F.col("_known").isNotNull())
+    return (rows.join(cat, "dataset_id", "left").select("dataset_id", "seq", reason.alias("reason"))
+            .where(F.col("reason").isNotNull()).groupBy("dataset_id", "reason")
+            .agg(F.count_distinct("seq").alias("n_rows")))
+
+
 def valid_vectors(rows: DataFrame, catalog: DataFrame) -> DataFrame:
     """Rows whose features are non-null, of the catalog's length and all finite."""
     cat = F.broadcast(catalog.select("dataset_id", "dims"))
@@ -118,12 +127,12 @@ def duplicate_id_audit(rows: DataFrame) -> DataFrame:
     """Ids sent more than once per dataset, with rounds and whether readings conflict.
 
     Readings are compared through a canonical string of the array, where null
-    equals only null and NaN equals NaN.
+    equals only null, NaN equals NaN and 0.0 equals -0.0.
     """
     r = distinct_rows(rows.select("seq", "dataset_id", "round_id", "point_id", "features"))
     canon = F.when(F.col("features").isNull(), F.lit("<null>")).otherwise(
         F.to_json(F.transform(F.col("features"), lambda v: F.when(
-            v.isNull(), F.lit("null")).otherwise(v.cast("string")))))
+            v.isNull(), F.lit("null")).otherwise((v + F.lit(0.0)).cast("string")))))
     g = (r.groupBy("dataset_id", "point_id")
          .agg(F.count(F.lit(1)).alias("n_sends"),
               F.countDistinct("round_id").alias("n_rounds"),
