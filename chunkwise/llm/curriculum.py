@@ -19,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from chunkwise.llm.tables import WORD, read
+from chunkwise.llm.tables import WORD, read, row_hash, unused
 from chunkwise.plans.store import RunStore
 
 Schedule = Sequence[tuple[float, float]]
@@ -139,13 +139,17 @@ def plan_mix(documents: DataFrame, schedules: Sequence[Schedule] = SCHEDULES, sh
 def training_order(documents: DataFrame, **options) -> DataFrame:
     """The documents of the mix, one row per copy taken, range-sorted by training position.
 
-    Returns the columns of ``documents``.  The plan is joined by ``doc_id``, which must be
-    unique; rows without an id have no place in the mix.
+    Returns the columns of ``documents``, whatever their names.  Rows without an
+    id take part like any other, and so does each of several equal rows.
     """
-    plan = (plan_mix(documents, **options)
-            .select("doc_id", F.explode("positions").alias("_position")))
-    return (documents.join(plan, "doc_id").select(*[documents[c] for c in documents.columns], "_position")
-            .orderBy("_position", "doc_id").drop("_position"))
+    key, place, row = (unused(c, documents.columns) for c in ("key", "positions", "row"))
+    keyed = documents.withColumn(key, row_hash(documents))
+    plan = (plan_mix(keyed.select(F.col(key).alias("doc_id"), "source", "text"), **options)
+            .groupBy(F.col("doc_id").alias(key)).agg(F.flatten(F.collect_list("positions")).alias(place)))
+    # Equal rows have one key: one of them stands for all, with the positions of each.
+    return (keyed.join(plan.filter(F.size(place) > 0), key).dropDuplicates([key])
+            .select(F.explode(place).alias(place), key, F.struct(*documents.columns).alias(row))
+            .orderBy(place, key).select(f"{row}.*"))
 
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,7 +9,6 @@ the centroid was made from.
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,11 +20,15 @@ from chunkwise.llm.features import ROWS, bounded_sample, by_batch, held_out
 from chunkwise.llm.tables import read
 
 DIMENSIONS = 4096
-_LETTER = re.compile(r"[^\W\d_]")
 #: Bytes of wide characters and ASCII letters stay, all others separate words.
 _LETTERS = np.array([b if b > 127 or chr(b).isalpha() else 32 for b in range(256)], np.uint8)
 
 
+def has_letter(text: str) -> bool:
+    """Whether any character is a letter; digits, fractions and exponents are none."""
+    return any(map(str.isalpha, text))
+
+
 def trigrams(text: str | None) -> np.ndarray:
     """How often each hashed trigram of bytes occurs, in lower case and with one space between words."""
     raw = _LETTERS[np.frombuffer(f" {(text or '').lower()} ".encode(), np.uint8)]
@@ -55,7 +58,7 @@ class Centroids:
         near = self.vectors(texts) @ self.centers.T
         best = near.argmax(axis=1) if near.shape[1] else np.zeros(len(texts), int)
         cosine = near.max(axis=1, initial=0).clip(0, 1)
-        known = [bool(self.languages and t and _LETTER.search(t)) for t in texts]
+        known = [bool(self.languages and t and has_letter(t)) for t in texts]
         return [pa.array([self.languages[b] if k else "und" for b, k in zip(best, known, strict=True)], pa.string()),
                 pa.array(np.where(known, cosine, 0.0), pa.float64()),
                 pa.array([k and bool(c >= self.accept[b]) for b, c, k in zip(best, cosine, known, strict=True)])]
@@ -98,7 +101,7 @@ def fit(labelled: DataFrame, per_language: int = 500, centroids: int = 4, outsid
     model = Centroids(idf, np.empty((0, DIMENSIONS), np.float32), [], np.empty(0))
     examples: dict[str, list[str]] = {}
     for r in bounded_sample(labelled, per_language, by="lang").orderBy("lang", "doc_id", "text").collect():
-        if _LETTER.search(r["text"]):
+        if has_letter(r["text"]):
             examples.setdefault(r["lang"], []).append(r["text"])
     for lang, texts in examples.items():
         x = np.concatenate([model.vectors(texts[i:i + ROWS]) for i in range(0, len(texts), ROWS)])
@@ -113,7 +116,11 @@ def fit(labelled: DataFrame, per_language: int = 500, centroids: int = 4, outsid
 
 
 def identify(documents: DataFrame, model: Centroids) -> DataFrame:
-    """doc_id with ``lang_pred``, ``score`` (cosine) and ``accepted`` for every document."""
+    """doc_id with ``lang_pred``, ``score`` (cosine) and ``accepted`` for every document.
+
+    Every row is judged by its text alone, rows with equal or null ids included.  A
+    null text and one without letters get ``und`` with score 0, not accepted.
+    """
     return by_batch(documents.select("doc_id", "text"), model.predict, "lang_pred string, score double, accepted boolean")
 
 

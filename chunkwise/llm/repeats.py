@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chunkwise.llm.shingles import _BYTE, _SPACE, mix, utf8
-from chunkwise.llm.tables import read
+from chunkwise.llm.tables import read, unused
 from chunkwise.plans.store import RunStore
 
 WIDTH = 400
@@ -225,7 +225,7 @@ def repeated_spans(keyed: DataFrame, store: RunStore, width: int = WIDTH, anchor
         _find(width, anchor, coded), "key long, first int, last int, place int, anchor long, own long"), "fragments")
     kinds = store.write(found.groupBy("anchor", "own").agg(
         F.count("*").alias("n"), F.min(F.struct("key", "first", "last", "place")).alias("one")), "kinds")
-    whole = (found.join(kinds.filter("n > 1").select("anchor", "own"), ["anchor", "own"])
+    whole = (found.join(kinds.filter("n > 1").select("anchor", "own"), ["anchor", "own"], "left_semi")
              .select("key", F.col("first").alias("start"), (F.col("last") + width).alias("stop")))
 
     varied = kinds.groupBy("anchor").agg(F.count("*").alias("kinds")).filter("kinds > 1")
@@ -272,7 +272,7 @@ def without_repeats(documents: DataFrame, width: int = WIDTH, digest: bool = Fal
     Adds ``n_bytes``, ``n_removed`` and ``n_spans`` to the columns of ``documents``.
     Every copy goes, the first included.  Where a cut would leave part of a
     character, that part goes too, but isn't counted.  With ``digest`` the
-    result has ``kept_sha256``, over the exact bytes left, in place of ``text``.
+    result also has ``kept_sha256``, over the exact bytes left.
     With ``words``, what goes is every repeated passage of more than so many words,
     however many bytes it has, with the white space after it.
     A null text stays null and counts as empty; rows without an id, with equal
@@ -282,16 +282,17 @@ def without_repeats(documents: DataFrame, width: int = WIDTH, digest: bool = Fal
     key = F.xxhash64("doc_id", "text", F.lit(1))
     spans = repeated_spans(documents.select(key.alias("key"), "text"), store,
                            width if words is None else (words + 1) * CODE, coded=words is not None, **options)
-    cuts = spans.groupBy("key").agg(F.collect_set(F.struct("start", "stop")).alias("_cuts")).withColumnRenamed("key", "_key")
+    key_name, cuts_name = unused("key", documents.columns), unused("cuts", documents.columns)
+    cuts = spans.groupBy("key").agg(F.collect_set(F.struct("start", "stop")).alias(cuts_name)).withColumnRenamed("key", key_name)
     added = ["n_bytes", "n_removed", "n_spans"] + ["kept_sha256"] * digest
-    kept = [c for c in documents.columns if c not in added and not (digest and c == "text")]
+    kept = [c for c in documents.columns if c not in added]
     fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in documents.schema if f.name in kept]
     types = ["long", "long", "long"] + ["string"] * digest
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out: list[list] = [[] for _ in range(5)]
-            for text, found in zip(batch["text"], batch["_cuts"], strict=True):
+            for text, found in zip(batch["text"], batch[cuts_name], strict=True):
                 raw = (text.as_py() or "").encode()
                 found = found.as_py() or []
                 if found and words is not None:
@@ -300,19 +301,18 @@ def without_repeats(documents: DataFrame, width: int = WIDTH, digest: bool = Fal
                 edges = [0, *(x for pair in gone for x in pair), len(raw)]
                 rest = b"".join(raw[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True))
                 own = [len(raw), len(raw) - len(rest), len(gone), hashlib.sha256(rest).hexdigest() if digest else None,
-                       None if digest or not text.is_valid else rest.decode(errors="ignore")]
+                       None if not text.is_valid else rest.decode(errors="ignore")]
                 for column, value in zip(out, own, strict=True):
                     column.append(value)
             columns = [pa.array(out[4], pa.string()) if c == "text" else batch[c] for c in kept]
             numbers = [pa.array(x, pa.int64()) for x in out[:3]] + [pa.array(out[3], pa.string())] * digest
             yield pa.RecordBatch.from_arrays(columns + numbers, names=kept + added)
 
-    needed = list(dict.fromkeys([*kept, "text"]))
-    return (documents.select(*needed, F.xxhash64("doc_id", "text", F.lit(1)).alias("_key")).join(cuts, "_key", "left").drop("_key")
+    return (documents.select(*kept, key.alias(key_name)).join(cuts, key_name, "left").drop(key_name)
             .mapInArrow(cut, ", ".join(fields + [f"{n} {t}" for n, t in zip(added, types, strict=True)])))
 
 
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without its repeated strings of 400 bytes."""
     documents = read(spark, folder, "documents").select("doc_id", "text")
-    return without_repeats(documents, digest=True)
+    return without_repeats(documents, digest=True).select("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "text")

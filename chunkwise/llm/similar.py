@@ -21,6 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,8 +39,12 @@ _DEALT = ("bucket long, batch long, ids binary, sizes binary, signs binary, owne
 
 
 def _deal(buckets: int, width: int):
-    """Per batch of texts: a row about its documents, and a row of hashes for each bucket."""
+    """Per batch of texts: a row about its documents, and a row of hashes for each bucket.
+
+    A batch is named by its partition and place there, so batches with equal rows stay apart.
+    """
     def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        batch = (TaskContext.get().partitionId() << 32) - 1
         for whole in batches:
             for start in range(0, len(whole), BATCH):
                 part = whole.slice(start, BATCH)
@@ -48,7 +53,7 @@ def _deal(buckets: int, width: int):
                 sizes = np.diff(first)
                 sums = np.concatenate([[0], np.cumsum(mix(hashes))]).astype(np.uint64)
                 signs = sums[first[1:]] - sums[first[:-1]]
-                batch = int(mix(np.array([ids[0], len(ids), sums[-1]]).astype(np.uint64).cumsum())[-1] >> np.uint64(2))
+                batch += 1
                 # The upper half of a hash picks the bucket, the lower half tells hashes apart there.
                 bucket = ((hashes >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
                 low = (mix(hashes) >> np.uint64(32)).astype("<u4")

@@ -66,3 +66,12 @@ def test_long_chain_is_one_component(spark):
     edges = spark.createDataFrame(list(zip(order, order[1:])) + [(100, 101)], "x long, y long")
     got = {(r.a, r.b) for r in components(edges, RunStore(spark, "chain")).collect()}
     assert got == {(i, 0) for i in range(1, 40)} | {(101, 100)}
+
+
+def test_a_file_delivered_twice_links_nothing_new(spark):
+    """Two texts with half of their shingles in common, in two equal partitions."""
+    words = [f"w{i}" for i in range(140)]
+    rows = [(1, " ".join(words[:100])), (2, " ".join(words[34:134])), (3, " ".join(words[:98]))]
+    once = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    got = {tuple(r) for r in similar.near_duplicates(once.union(once)).collect()}
+    assert got == {(i, n, c) for i, (n, c) in brute(rows).items()} and {c for *_, c in got} == {1, 2}
