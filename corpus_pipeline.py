@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from chunkwise.llm import additive_quality, byte_bpe, curriculum, repeats, similar
 from chunkwise.llm.features import held_out
-from chunkwise.llm.tables import read
+from chunkwise.llm.tables import read, row_hash, unused
 from chunkwise.plans.store import RunStore
 
 
@@ -29,13 +29,13 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     Of rows that share an id, the one with the longest text stays.  Rows without
     an id go by a hash of the row, above usual ids, so that their copies are found too.
     """
-    own = F.shiftrightunsigned(F.xxhash64(*docs.columns), 2) + F.lit(1 << 62)
-    keyed = docs.withColumn("_id", F.coalesce("doc_id", own))
-    copies = (similar.near_duplicates(keyed.select(F.col("_id").alias("doc_id"), "text"))
-              .filter("component_id < doc_id").select(F.col("doc_id").alias("_id")))
-    row = F.struct(F.length("text").alias("_length"), *docs.columns)
-    return keyed.join(copies, "_id", "left_anti").groupBy("_id").agg(F.max(row).alias("row")).select(
-        *[F.col("row")[c].alias(c) for c in docs.columns])
+    name = unused("id", docs.columns)
+    own = F.shiftrightunsigned(row_hash(docs), 2) + F.lit(1 << 62)
+    keyed = docs.withColumn(name, F.coalesce("doc_id", own))
+    copies = (similar.near_duplicates(keyed.select(F.col(name).alias("doc_id"), "text"))
+              .filter("component_id < doc_id").select(F.col("doc_id").alias(name)))
+    row = F.struct(F.length("text"), F.struct(*docs.columns).alias("row"))
+    return keyed.join(copies, name, "left_anti").groupBy(name).agg(F.max(row)["row"].alias("row")).select("row.*")
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
