@@ -12,10 +12,12 @@ Each model needs every summary of its dataset, so keyed state operators
 would funnel a dataset through one task.  Instead, ``foreachBatch`` keeps
 the state as tables in ``state_dir``:
 
-* ``staged``: valid rows of every micro-batch with their effective round;
+* ``staged``: valid rows of every micro-batch, in folders by effective round, so
+  that a batch reads only the rounds it closes;
 * ``quarantine``: rows that fail validation, with the reason;
-* ``rounds``: per-point outcome of every closed round;
-* ``retained``: the retained set after the batch, upserted by point id;
+* ``rounds``: per-point outcome of every closed round.  Its rejected points are
+  the change log of the retained set, so a batch writes only what it changes;
+* ``retained``: that log compacted from time to time, one row per point id;
 * ``summaries``, ``progress``: model summaries, open rounds and bootstrapped models;
 * ``report``: one report row per closed round;
 * ``commits``: one marker per finished micro-batch, written last.
@@ -31,7 +33,7 @@ from __future__ import annotations
 import os
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chunkwise.operators.absorb import radius_of, summaries_table
@@ -49,6 +51,8 @@ ROUND_ROWS_SCHEMA = ("key BIGINT, round_id INT, point_id STRING, status STRING,
 RETAINED_SCHEMA = "key BIGINT, point_id STRING, round_id INT, features ARRAY<DOUBLE>"
 SUMMARIES_SCHEMA = "key BIGINT, cluster_id INT, n BIGINT, sum ARRAY<DOUBLE>, sumsq ARRAY<DOUBLE>"
 PROGRESS_SCHEMA = "key BIGINT, open_round INT, booted BOOLEAN"
+COMMIT_SCHEMA = "committed BIGINT, compacted BIGINT"  # the batch, and the last compacted one
+COMPACT_AFTER = 16  # batches whose changes are merged on read, at most
 
 
 class ChunkStream:
@@ -85,19 +89,23 @@ class ChunkStream:
         """The union of the ``batch=i`` slices of a per-batch table."""
         if not ids:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*[self._path(name, i) for i in ids])
+        return self.spark.read.schema(schema).option("basePath", self._path(name)).parquet(
+            *[self._path(name, i) for i in ids]).drop("batch")
 
-    def _write(self, df: DataFrame, name: str, batch: int) -> None:
-        df.write.mode("overwrite").parquet(self._path(name, batch))
+    def _write(self, df: DataFrame, name: str, batch: int, partition_by: tuple[str, ...] = ()) -> None:
+        df.write.mode("overwrite").partitionBy(*partition_by).parquet(self._path(name, batch))
 
-    def committed(self) -> list[int]:
-        """Ids of the micro-batches whose commit marker was written."""
+    def _commits(self) -> dict[int, int | None]:
+        """Every finished micro-batch with the last compacted one then."""
         try:
-            rows = self.spark.read.schema("committed BIGINT").parquet(
-                self._path("commits")).collect()
+            rows = self.spark.read.schema(COMMIT_SCHEMA).parquet(self._path("commits")).collect()
         except AnalysisException:
-            return []
-        return sorted({int(r["committed"]) for r in rows})
+            return {}
+        return {int(r["committed"]): r["compacted"] for r in rows}
+
+    def committed(self) -> list[int]:
+        """Ids of the micro-batches whose commit marker was written."""
+        return sorted(self._commits())
 
     def last_commit(self, before: int | None = None) -> int | None:
         ids = [i for i in self.committed() if before is None or i < before]
@@ -115,10 +123,16 @@ class ChunkStream:
         booted = {int(r["key"]) for r in prog if r["booted"]}
         return state, open_rounds, booted
 
-    def _retained(self, commit: int | None) -> DataFrame:
-        if commit is None:
-            return self.spark.createDataFrame([], RETAINED_SCHEMA)
-        return self.spark.read.schema(RETAINED_SCHEMA).parquet(self._path("retained", commit))
+    def retained(self, commit: int | None = None) -> DataFrame:
+        """The retained set as of a commit, the last one by default: the compacted set with later changes merged in."""
+        commits = self._commits()
+        commit = max(commits, default=None) if commit is None else commit
+        base = commits.get(commit)
+        later = sorted(b for b in commits if b <= commit and (base is None or b > base))
+        changed = self._read("rounds", later, ROUND_ROWS_SCHEMA).where(F.col("label").isNull())
+        changed = changed.select("key", "point_id", "round_id", "features")
+        compacted = self._read("retained", [] if base is None else [base], RETAINED_SCHEMA)
+        return upsert_retained(compacted.select(*changed.columns).unionByName(changed))
 
     # One micro-batch -------------------------------------------------------------
     def process_batch(self, batch_df: DataFrame, batch_id: int) -> None:
@@ -129,7 +143,7 @@ class ChunkStream:
         opened = local_frame(self.spark, sorted(open_rounds.items()),
                              "key BIGINT, open_round INT")
         staged, quarantine, reached = self.prepare(batch_df, opened)
-        self._write(staged.select(*STAGED_COLUMNS), "staged", b)
+        self._write(staged.select(*STAGED_COLUMNS), "staged", b, ("round_id",))
         self._write(quarantine, "quarantine", b)
         reached = {int(r["key"]): int(r["round_id"]) for r in collect_small(reached)
                    if r["key"] in self.params and r["round_id"] is not None}
@@ -139,27 +153,33 @@ class ChunkStream:
         closing = {k: (open_rounds.get(k, 0), new_open[k]) for k in new_open
                    if new_open[k] > open_rounds.get(k, 0)}
         rows, state, retained, report, booted = self._advance(
-            b, closing, state, booted, self._retained(commit), final=False)
+            b, closing, state, booted, self.retained(commit), final=False)
         self._write(rows, "rounds", b)
-        self._write(retained, "retained", b)
+        commits = self._commits()
+        compacted = commits.get(commit)
+        if sum(compacted is None or i > compacted for i in commits if i < b) + 1 >= COMPACT_AFTER:
+            self._write(retained, "retained", b)
+            compacted = b
         self._write(summaries_table(self.spark, state), "summaries", b)
         prog = [(k, r, k in booted) for k, r in sorted(new_open.items())]
         self._write(self.spark.createDataFrame(prog, PROGRESS_SCHEMA), "progress", b)
         self._write(report, "report", b)
         if self.before_commit is not None:
             self.before_commit(b)
-        self._write(self.spark.createDataFrame([(b,)], "committed BIGINT"), "commits", b)
+        self._write(self.spark.createDataFrame([(b, compacted)], COMMIT_SCHEMA).coalesce(1), "commits", b)
 
     def _advance(self, b: int, closing: dict, state: Summaries, booted: set,
                  retained: DataFrame, final: bool, store: RunStore | None = None):
         """Cluster the staged rounds of ``closing[key] = (lo, hi)``: rounds lo <= r < hi
         (lo <= r when ``final``), in increasing order."""
-        store = store or RunStore(self.spark, f"stream-batch-{b}")
-        ids = [i for i in self.committed() if i < b] + ([b] if b >= 0 else [])
-        staged = self._read("staged", sorted(set(i for i in ids if i <= b)), self.staged_schema)
         if not closing:
             return (self.spark.createDataFrame([], ROUND_ROWS_SCHEMA), state, retained,
                     self.spark.createDataFrame([], REPORT_SCHEMA), booted)
+        store = store or RunStore(self.spark, f"stream-batch-{b}")
+        ids = [i for i in self.committed() if i < b] + ([b] if b >= 0 else [])
+        # Only the folders of the closing rounds are read.
+        staged = self._read("staged", ids, self.staged_schema).where(F.col("round_id").between(
+            min(lo for lo, _ in closing.values()), max(hi for _, hi in closing.values())))
         spans = local_frame(self.spark, [(k, lo, hi) for k, (lo, hi) in sorted(closing.items())],
                             "key BIGINT, lo INT, hi INT")
         upper = (F.col("round_id") <= F.col("hi")) if final else (F.col("round_id") < F.col("hi"))
@@ -230,7 +250,7 @@ class ChunkStream:
         closing = {k: (r, r) for k, r in open_rounds.items()}
         rows, state, retained, report, booted = self._advance(
             commit if commit is not None else -1, closing, state, booted,
-            self._retained(commit), final=True, store=store)
+            self.retained(commit), final=True, store=store)
         report = store.write(report, "final_rounds_report")
         retained = store.write(retained, "retained_before_sweep")
         sweep_rows, final_state = sweep_retained_set(retained, state, self.params, self.width,
@@ -254,4 +274,21 @@ class ChunkStream:
         report = store.write(self.spark.createDataFrame(sorted(rows.values()), REPORT_SCHEMA), "report")
         write_round_report(report.withColumnRenamed("key", "dataset_id"), store.path("report_csv"))
         return {"labels": labels, "report": report, "retained": retained, "sweep": sweep_rows,
-                "final_state": final_state, "store": store}
+                "final_state": final_state, "store": store, "changes": retained_changes(all_rows, sweep_rows, last)}
+
+
+def retained_changes(rows: DataFrame, sweep_rows: DataFrame, last_round: dict[int, int]) -> DataFrame:
+    """What each round changes in the retained set: ``key, round_id, point_id, change, features``.
+
+    A rejected copy is ``added``, or ``replaced`` where the set held its id before.
+    Ids that the last sweep takes out are ``removed`` in their model's last round.
+    """
+    before = Window.partitionBy("key", "point_id").orderBy("round_id")
+    entered = rows.where(F.col("label").isNull()).select(
+        "key", "round_id", "point_id", F.when(F.row_number().over(before) == 1, "added").otherwise("replaced").alias("change"),
+        "features")
+    last = local_frame(rows.sparkSession, sorted(last_round.items()), "key BIGINT, last INT")
+    removed = sweep_rows.where(F.col("label") >= 0).join(last, "key").select(
+        "key", F.col("last").alias("round_id"), "point_id", F.lit("removed").alias("change"),
+        F.lit(None).cast("array<double>").alias("features"))
+    return entered.unionByName(removed)

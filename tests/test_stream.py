@@ -12,6 +12,7 @@ from chunkwise.params import ClusterParams
 from chunkwise.plans import chunked
 from chunkwise.plans.chunked import cluster_chunks
 from chunkwise.plans.store import RunStore
+from chunkwise.streaming import chunk_stream
 from chunkwise.streaming.vector_stream import (VECTOR_SCHEMA, quarantine_counts, read_vector_stream, run_stream,
                                                vector_stream, with_effective_round)
 
@@ -24,6 +25,9 @@ def landed_rows():
     rows, seq = [], 0
     centers = {21: [[0, 0], [500, 500], [-500, 400]], 22: [[0, 0, 0], [900, 0, 900]]}
     for rnd in (1, 2, 3):
+        for i in range(3):  # fit no cluster; sent again in every round
+            seq += 1
+            rows.append((f"far-{i}", 21, rnd, [9000.0 * (i + 1), -7000.0 + rnd], None, seq))
         for i in range(150):
             ds = 21 if i % 2 else 22
             c = centers[ds][rng.integers(len(centers[ds]))]
@@ -41,7 +45,23 @@ def landed_rows():
     return rows
 
 
-def test_stream_equals_batch_after_restart(spark):
+def check_changes(out, labels):
+    """A copy of the retained set kept up by the changes is the set itself, and after the sweep the points left out."""
+    held, change = {}, {"added": 0, "replaced": 1, "removed": 2}
+    for r in sorted(out["changes"].collect(), key=lambda r: (r["round_id"], change[r["change"]])):
+        if r["change"] == "removed":
+            assert held.pop((r["key"], r["point_id"])) and r["features"] is None
+            continue
+        assert ((r["key"], r["point_id"]) in held) == (r["change"] == "replaced")
+        held[r["key"], r["point_id"]] = r["round_id"], r["features"]
+    assert set(held) == {k for k, label in labels.items() if label == -1}
+    kept = {(r["key"], r["point_id"]): (r["round_id"], r["features"]) for r in out["retained"].collect()}
+    assert held.items() <= kept.items()
+
+
+@pytest.mark.parametrize("compact_after", [2])
+def test_stream_equals_batch_after_restart(spark, monkeypatch, compact_after):
+    monkeypatch.setattr(chunk_stream, "COMPACT_AFTER", compact_after)
     work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     rows = landed_rows()
     df = spark.createDataFrame(rows, VECTOR_SCHEMA)
@@ -96,6 +116,8 @@ def test_stream_equals_batch_after_restart(spark):
                 "nof_point_retained"]
     assert sorted(tuple(r[c] for c in rep_cols) for r in out["report"].collect()) == \
         sorted(tuple(r[c] for c in rep_cols) for r in batch.report.collect())
+    check_changes(out, as_dict(out["labels"], ["key", "point_id", "cluster_id"]))
+    assert out["retained"].count() >= stream.retained().count() > 0
     labels = as_dict(out["labels"], ["key", "point_id", "cluster_id"])
     assert (21, "late-1") in labels and (22, "bad-1") not in labels
 
