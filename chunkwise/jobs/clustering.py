@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from chunkwise.jobs.common import (dataset_params, keyed, round_counts, text_points,
                                    vector_points)
 from chunkwise.operators.absorb import summaries_table
+from chunkwise.operators.coreset import core_set_seeds
 from chunkwise.operators.kmedians import assign, farthest_first_seeds, kmedians
 from chunkwise.operators.profile import coordinate_profile
 from chunkwise.operators.small import centers_frame, collect_small, local_frame
@@ -70,6 +71,16 @@ def farthest_first_seeds_job(spark: SparkSession, root: str) -> DataFrame:
         rows, "dataset_id BIGINT, seed_no INT, point_id STRING, center ARRAY<DOUBLE>")
 
 
+def seed_from_whole_chunk(spark: SparkSession, root: str) -> DataFrame:
+    """Seeds from all inliers of every vector dataset's first chunk, at most 4 times the best radius."""
+    b = first_chunk_bootstrap(spark, root, "whole-chunk")
+    inliers = b.screened().where(~F.col("is_outlier")).select("key", "point_id", "hash", "features")
+    counts = {int(r["key"]): seed_count(b.params[r["key"]].k, 1.0, int(r["n"])) for r in collect_small(
+        inliers.groupBy("key").agg(F.count(F.lit(1)).alias("n")))}
+    rows = [(k, i, pid, c) for k, seeds in core_set_seeds(inliers, counts, b.store).items() for i, (pid, c) in enumerate(seeds)]
+    return spark.createDataFrame(rows, "dataset_id BIGINT, seed_no INT, point_id STRING, center ARRAY<DOUBLE>")
+
+
 def kmedians_job(spark: SparkSession, root: str) -> DataFrame:
     """k-medians memberships of every vector dataset's first-chunk sample."""
     b = first_chunk_bootstrap(spark, root, "kmedians")

@@ -16,10 +16,11 @@ from chunkwise.jobs.common import vector_points as common_vector_points
 from chunkwise.operators import model as model_ops
 from chunkwise.operators.absorb import (accepted_delta, model_frame, radius_of, score_batch,
                                         summaries_table)
+from chunkwise.operators.covariance import covariances, pair_sums
 from chunkwise.operators.scoring import (nearest_cluster, nearest_two, pairwise_distances,
                                          score_points)
 from chunkwise.operators.small import add_summaries, collect_small, summaries_from_rows
-from chunkwise.operators.summary import (merge_summaries, model_arrays, summarize)
+from chunkwise.operators.summary import bounded_broadcast, merge_summaries, model_arrays, summarize
 from chunkwise.params import ALPHA
 from chunkwise.plans.bootstrap import max_width
 from chunkwise.plans.chunked import ChunkedRun, cluster_chunks
@@ -110,6 +111,21 @@ def score_with_saved_model(spark: SparkSession, root: str, alpha: float = ALPHA)
     return s.select("dataset_id", "round_id", "point_id", "cluster_id", "distance", "accepted")
 
 
+def cluster_covariances(spark: SparkSession, root: str, store: RunStore | None = None) -> DataFrame:
+    """Covariance and correlation of every pair of coordinates among each saved cluster's accepted points.
+
+    The run's ``pair_sums`` table holds mergeable sums per round; the result is made from it alone.
+    """
+    store = store or RunStore(spark, "covariances")
+    pts = vector_points(spark, root).select("dataset_id", "round_id", "point_id", "dims", "features")
+    radius = F.lit(ALPHA) * F.sqrt(F.col("dims").cast("double"))
+    means = cluster_moments(spark, root).select("dataset_id", "cluster_id", F.col("mean").alias("origin"))
+    members = score_points(pts, saved_model(spark, root), ["dataset_id"], radius).where("accepted").join(
+        bounded_broadcast(means), ["dataset_id", "cluster_id"])
+    sums = store.write(pair_sums(members.withColumnRenamed("dataset_id", "key")), "pair_sums")
+    return covariances(sums).withColumnRenamed("key", "dataset_id")
+
+
 def round_drift_monitor(spark: SparkSession, root: str) -> DataFrame:
     """Per dataset and round: points scored, rejected, rejected share and mean distance."""
     s = score_with_saved_model(spark, root)
