@@ -11,6 +11,8 @@ from chunkwise.operators.absorb import model_frame, radius_of, score_batch, summ
 from chunkwise.operators.kmedians import assign, farthest_first_seeds, kmedians
 from chunkwise.operators.profile import screen
 from chunkwise.operators.quantiles import exact_median
+from chunkwise.operators.scoring import nearest_cluster
+from chunkwise.operators.summary import merge_summaries, model_arrays
 from chunkwise.params import ClusterParams, iteration_budget, seed_count
 from chunkwise.plans.chunked import final_labels
 
@@ -44,6 +46,25 @@ def test_summary_moments_and_mahalanobis(spark):
         pytest.approx(5.0)
 
 
+def test_summaries_merge_by_cluster(spark):
+    """Cluster 0 is on both sides, 1 and 2 on one each; models differ in their dimensions."""
+    schema = "key BIGINT, cluster_id INT, n BIGINT, sum ARRAY<DOUBLE>, sumsq ARRAY<DOUBLE>"
+    base = spark.createDataFrame([(1, 0, 2, [1.0, 2.0], [3.0, 4.0]), (1, 1, 1, [5.0, 5.0], [25.0, 25.0])], schema)
+    delta = spark.createDataFrame([(1, 0, 3, [10.0, 20.0], [30.0, 40.0]), (7, 2, 1, [9.0], [81.0])], schema)
+    assert sorted(map(tuple, merge_summaries(base, delta, ["key", "cluster_id"], 2).collect())) == [
+        (1, 0, 5, [11.0, 22.0], [33.0, 44.0]), (1, 1, 1, [5.0, 5.0], [25.0, 25.0]), (7, 2, 1, [9.0], [81.0])]
+
+
+def test_nearest_summary_by_deviation_and_lowest_id(spark):
+    """Cluster 3 has mean 0 and deviation 10, clusters 5 and 4 mean 30 and deviation 1; 27 lies 2.7 and 3 away."""
+    schema = "key BIGINT, cluster_id INT, n BIGINT, sum ARRAY<DOUBLE>, sumsq ARRAY<DOUBLE>"
+    model = spark.createDataFrame([(1, 3, 2, [0.0], [200.0]), (1, 5, 2, [60.0], [1802.0]), (1, 4, 2, [60.0], [1802.0])], schema)
+    points = spark.createDataFrame([(1, "a", [27.0]), (1, "b", [29.0]), (2, "no model", [0.0])], PTS)
+    got = {r["point_id"]: (r["cluster_id"], r["distance"]) for r in nearest_cluster(
+        points, model_arrays(model, ["key"]), ["key"], "mahalanobis").collect()}
+    assert got == {"a": (3, pytest.approx(2.7)), "b": (4, pytest.approx(1.0))}
+
+
 def test_farthest_first_traversal(spark):
     sample = one_d(spark, [0, 1, 10, 11, 50]).withColumn(
         "hash", F.when(F.col("point_id") == "p000", 0).otherwise(100).cast("bigint"))

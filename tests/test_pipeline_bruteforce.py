@@ -113,12 +113,14 @@ def reference(rounds, p: ClusterParams):
             else:
                 retained[pid] = (first, sample[pid])
     state = {lab: summarize(xs) for lab, xs in kept.items()}
+    minor = {pid: sample[pid] for pid, c in member.items() if c not in label}
     rest = {pid: x for pid, x in inl.items() if pid not in sample}
-    acc, rej, state = absorb(rest, state, radius)
-    for pid, (c, x) in acc.items():
-        labels.setdefault(pid, []).append(c)
-    for pid, (c, x) in rej.items():
-        retained[pid] = (first, x)
+    for batch in (minor, rest):
+        acc, rej, state = absorb(batch, state, radius)
+        for pid, (c, x) in acc.items():
+            labels.setdefault(pid, []).append(c)
+        for pid, (c, x) in rej.items():
+            retained[pid] = (first, x)
     report = []
 
     def row(r):
@@ -163,7 +165,7 @@ def make_points(seed: int, dims: int, groups: int, n_rounds: int, per_round: int
     return rounds
 
 
-@pytest.mark.parametrize("seed_factor", [1.0])
+@pytest.mark.parametrize("seed_factor", [1.0, 2.0])
 def test_pipeline_matches_reference(spark, seed_factor):
     cases = {11: (2, 4, 3), 12: (3, 3, 4)}  # key: (dims, groups, rounds)
     params, rows, expected = {}, [], {}
