@@ -85,10 +85,3 @@ def _scored(x: Column, clusters: Column, metric: str) -> Column:
         return F.struct(d.alias("distance"), c["cluster_id"].alias("cluster_id"))
 
     return F.transform(clusters, score)
-
-
-def is_valid_vector(features: Column, dims: Column) -> Column:
-    """Non-null, of length ``dims``, every element non-null and finite."""
-    return (features.isNotNull() & (F.size(features) == dims)
-            & F.forall(features, lambda v: v.isNotNull() & ~F.isnan(v)
-                       & (F.abs(v) != F.lit(float("inf")))))

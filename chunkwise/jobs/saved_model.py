@@ -201,14 +201,6 @@ def nearest_summary(spark: SparkSession, root: str) -> DataFrame:
                            "mahalanobis").drop("features")
 
 
-def merge_saved_with(spark: SparkSession, root: str, delta: DataFrame) -> DataFrame:
-    """Add ``delta`` summaries (dataset_id, cluster_id, n, sum, sumsq) to the latest model."""
-    base = latest_model_snapshot(spark, root)
-    return merge_summaries(base, delta, ["dataset_id", "cluster_id"], _max_dims(spark, root))
-
-
-
-
 # Folding rounds into the saved model ------------------------------------------
 
 def saved_state(spark: SparkSession, root: str) -> dict:

@@ -44,12 +44,6 @@ def summaries_from_rows(rows) -> Summaries:
     return out
 
 
-def summaries_frame(spark: SparkSession, state: Summaries, keys=None) -> DataFrame:
-    rows = [(k, cid, n, s, q) for k, cl in state.items() if keys is None or k in keys
-            for cid, (n, s, q) in sorted(cl.items())]
-    return local_frame(spark, rows, SUMMARY_SCHEMA)
-
-
 def add_summaries(state: Summaries, delta: Summaries) -> Summaries:
     """Element-wise addition of two summary states (a missing side counts as zero)."""
     out = {k: dict(v) for k, v in state.items()}

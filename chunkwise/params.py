@@ -48,11 +48,3 @@ class ClusterParams:
     final_alpha: float = FINAL_ALPHA
     seed_factor: float = SEED_FACTOR
     max_iter: int | None = None
-
-    @property
-    def accept_radius(self) -> float:
-        return self.alpha * math.sqrt(self.dims)
-
-    @property
-    def sweep_radius(self) -> float:
-        return self.final_alpha * math.sqrt(self.dims)

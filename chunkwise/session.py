@@ -1,4 +1,4 @@
-"""Spark session settings and shared-storage helpers."""
+"""Shared storage of the session."""
 
 from __future__ import annotations
 
@@ -6,41 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
-
-
-def build_session(master: str | None = None, app_name: str = "chunkwise",
-                  shuffle_partitions: int | None = None,
-                  checkpoint_dir: str | None = None) -> SparkSession:
-    """A session with the settings the jobs rely on.
-
-    On a cluster, leave ``master`` unset and let spark-submit decide.  The
-    checkpoint folder must be shared storage; it is only set here when the
-    session has none.
-    """
-    builder = SparkSession.builder.appName(app_name)
-    if master:
-        builder = builder.master(master)
-    builder = (builder
-               .config("spark.sql.adaptive.enabled", "true")
-               .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
-               .config("spark.sql.adaptive.skewJoin.enabled", "true")
-               .config("spark.sql.session.timeZone", "UTC")
-               .config("spark.ui.enabled", "false"))
-    if shuffle_partitions:
-        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
-    spark = builder.getOrCreate()
-    if checkpoint_dir:
-        default_checkpoint_dir(spark, checkpoint_dir)
-    return spark
-
-
-def default_checkpoint_dir(spark: SparkSession, path: str) -> str:
-    """Use ``path`` for checkpoints only when the session names no folder of its own."""
-    if not spark.conf.get("spark.checkpoint.dir", None) and \
-            not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(path)
-    return shared_dir(spark)
+from pyspark.sql import SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -62,24 +28,6 @@ def shared_dir(spark: SparkSession) -> str:
     return path
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make sure the SparkContext checkpoints into ``spark.checkpoint.dir``."""
-    path = shared_dir(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(path)
-    return path
-
-
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh folder name under the shared checkpoint folder for this run."""
     return os.path.join(shared_dir(spark), f"chunkwise-{name}-{uuid.uuid4().hex[:12]}")
-
-
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
-
-    Reliable checkpoints survive the loss of executors, unlike cached or
-    locally checkpointed data.
-    """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)

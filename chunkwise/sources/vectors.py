@@ -17,11 +17,6 @@ def _finite(v):
     return v.isNotNull() & ~F.isnan(v) & (F.abs(v) != F.lit(INF))
 
 
-def with_catalog_dims(rows: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Attach ``dims`` from the (small, fixed-size) catalog by a broadcast join."""
-    return rows.join(F.broadcast(catalog.select("dataset_id", "dims")), "dataset_id", "left")
-
-
 def failure_reason(features, dims, known) -> F.Column:
     """First failing rule of a vector row, or null when it passes."""
     return (F.when(~known, F.lit("unknown_dataset"))
