@@ -201,11 +201,16 @@ def run_text_chunks(spark: SparkSession, root: str, name: str = "text-chunks") -
         spark, root))
 
 
+def all_points(spark: SparkSession, root: str) -> DataFrame:
+    """The points of every dataset, vector and text: ``key, round_id, point_id, features``."""
+    columns = ["key", "round_id", "point_id", "features"]
+    return keyed(vector_points(spark, root)).select(*columns).unionByName(keyed(text_points(spark, root)).select(*columns))
+
+
 def run_all_chunks(spark: SparkSession, root: str, name: str = "all-chunks") -> ChunkedRun:
     """The chunked clustering of every dataset, vector and text, in one run."""
-    pts = keyed(vector_points(spark, root)).select("key", "round_id", "point_id", "features").unionByName(
-        keyed(text_points(spark, root)).select("key", "round_id", "point_id", "features"))
-    return cluster_chunks(pts, dataset_params(spark, root), RunStore(spark, name), last_round=round_counts(spark, root))
+    return cluster_chunks(all_points(spark, root), dataset_params(spark, root), RunStore(spark, name),
+                          last_round=round_counts(spark, root))
 
 
 def cluster_vector_chunks(spark: SparkSession, root: str) -> DataFrame:

@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from chunkwise.jobs.clustering import run_all_chunks, run_all_configs
-from chunkwise.jobs.common import dataset_params, text_points, vector_points
+from chunkwise.jobs.clustering import all_points, run_all_chunks, run_all_configs
+from chunkwise.jobs.common import dataset_params, round_counts, text_points, vector_points
 from chunkwise.operators.absorb import radius_of, summaries_table
 from chunkwise.operators.compression import compress
 from chunkwise.operators.matching import match_clusters, next_ids
@@ -18,9 +18,12 @@ from chunkwise.operators.model import latest_model_snapshot
 from chunkwise.operators.silhouette import silhouette
 from chunkwise.operators.small import collect_small, local_frame
 from chunkwise.plans.bootstrap import max_width
+from chunkwise.plans.chunked import cluster_chunks
+from chunkwise.plans.compression_rounds import CompressionRounds
 from chunkwise.plans.store import RunStore
 from chunkwise.sources import tables
 from chunkwise.sources.registry import ModelRegistry
+from chunkwise.sources.sinks import write_assignments, write_round_report
 
 
 def compress_retained_points(spark: SparkSession, root: str, store: RunStore | None = None) -> DataFrame:
@@ -46,6 +49,23 @@ def compress_retained_points(spark: SparkSession, root: str, store: RunStore | N
     return summaries_table(spark, found.summaries).withColumnRenamed("key", "dataset_id")
 
 
+def cluster_with_compression_set(spark: SparkSession, root: str, store: RunStore | None = None) -> DataFrame:
+    """Final label of every point id, with the compression cluster that holds a copy of it, if any.
+
+    Retained points are grouped after every round.  The run's folder keeps all
+    three sets of each round, the labels as JSON and the report as CSV.
+    """
+    store, params = store or RunStore(spark, "compression-set"), dataset_params(spark, root)
+    compression = CompressionRounds(spark, params, store)
+    run = cluster_chunks(all_points(spark, root), params, store, last_round=round_counts(spark, root), compression=compression)
+    held = compression.members().groupBy("key", "point_id").agg(F.max("compression_id").alias("compression_id"))
+    labels = store.write(run.labels.join(held, ["key", "point_id"], "left").select(
+        F.col("key").alias("dataset_id"), "point_id", "cluster_id", "compression_id"), "labels")
+    write_assignments(labels, store.path("labels_json"))
+    write_round_report(run.report.withColumnRenamed("key", "dataset_id"), store.path("report_csv"))
+    return labels
+
+
 def publish_retrained_model(spark: SparkSession, root: str, registry: ModelRegistry | None = None) -> DataFrame:
     """The model that a whole run ends with, published as the next version of each dataset.
 

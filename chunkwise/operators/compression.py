@@ -25,7 +25,7 @@ LEAST_MEMBERS = 2  # a smaller group stays retained
 
 @dataclass
 class CompressionSet:
-    """``members``: key, point_id, features and cluster_id, null for points still retained."""
+    """``members``: the points' columns and cluster_id, null for points still retained."""
 
     members: DataFrame
     summaries: Summaries
@@ -41,7 +41,7 @@ def compress(points: DataFrame, params: dict[int, ClusterParams], store: RunStor
     spark = points.sparkSession
     seeds = local_frame(spark, [(k, p.seed) for k, p in params.items()], "key BIGINT, seed BIGINT")
     pts = store.write(points.join(seeds, "key").select(
-        "key", "point_id", seeded_hash(F.col("seed"), F.col("point_id")).alias("hash"), "features"), f"{name}_points")
+        *points.columns, seeded_hash(F.col("seed"), F.col("point_id")).alias("hash")), f"{name}_points")
     n = {int(r["key"]): int(r["n"]) for r in collect_small(pts.groupBy("key").agg(F.count(F.lit(1)).alias("n")))}
     chosen = farthest_first_seeds(pts, {k: seed_count(params[k].k, 1.0, size) for k, size in n.items()})
     budgets = {k: params[k].max_iter or iteration_budget(params[k].dims, size, params[k].k) for k, size in n.items()}
@@ -54,5 +54,5 @@ def compress(points: DataFrame, params: dict[int, ClusterParams], store: RunStor
     kept = local_frame(spark, [(k, c, c) for k, groups in summaries.items() for c in groups],
                        "key BIGINT, cluster_id INT, compression_id INT")
     members = store.write(assigned.join(kept, ["key", "cluster_id"], "left").select(
-        "key", "point_id", "features", F.col("compression_id").alias("cluster_id")), f"{name}_members")
+        *points.columns, F.col("compression_id").alias("cluster_id")), f"{name}_members")
     return CompressionSet(members, {k: groups for k, groups in summaries.items() if groups})

@@ -31,6 +31,7 @@ from chunkwise.operators.small import (SUMMARY_SCHEMA, Summaries, add_summaries,
                                        summaries_from_rows)
 from chunkwise.params import ClusterParams
 from chunkwise.plans.bootstrap import Bootstrap, max_width
+from chunkwise.plans.compression_rounds import CompressionRounds, upsert_retained
 from chunkwise.plans.store import RunStore
 
 REPORT_COLUMNS = ["round_id", "nof_cluster_discard", "nof_point_discard",
@@ -107,24 +108,19 @@ def final_labels(rounds: DataFrame, sweep_rows: DataFrame) -> DataFrame:
         .alias("cluster_id"))
 
 
-def upsert_retained(rejected: DataFrame) -> DataFrame:
-    """The retained set from rejected copies: one row per id, the latest round wins."""
-    latest = F.max(F.struct("round_id", "features")).alias("_r")
-    return rejected.groupBy("key", "point_id").agg(latest).select(
-        "key", "point_id", F.col("_r.round_id").alias("round_id"),
-        F.col("_r.features").alias("features"))
-
-
 def cluster_chunks(points: DataFrame, params: dict[int, ClusterParams], store: RunStore,
                    last_round: dict[int, int] | None = None, sweep: bool = True,
-                   initial: Summaries | None = None, start_round: int = 1) -> ChunkedRun:
+                   initial: Summaries | None = None, start_round: int = 1,
+                   compression: CompressionRounds | None = None) -> ChunkedRun:
     """Run the chunked clustering for every model key of ``points``.
 
     ``last_round[key]`` is the number of rounds the report covers (the
     catalog's round count); rounds without points repeat the state.  Without
     ``initial`` summaries, the first round with points bootstraps each model.
     With them, rounds from ``start_round`` on are absorbed into the given
-    summaries, and keys without summaries are left out.
+    summaries, and keys without summaries are left out.  With ``compression``
+    (for runs that bootstrap), retained points are grouped after every round, and
+    grouped points miss the sweep.
 
     The summaries after each round are written and committed last: a rerun on the
     same store goes on after the last round that has them.
@@ -157,6 +153,8 @@ def cluster_chunks(points: DataFrame, params: dict[int, ClusterParams], store: R
         state = {k: dict(initial[k]) for k in span}
         round_tables = []
 
+    first_rows = round_tables[:1]
+    ends = {k: max(s[1], (last_round or {}).get(k, 0)) for k, s in span.items()}
     radius = radius_of(active)
     top = max([s[1] for s in span.values()] + list((last_round or {}).values()) + [0])
     sizes_after: dict[int, dict] = {}  # round -> key -> (clusters, points)
@@ -178,13 +176,18 @@ def cluster_chunks(points: DataFrame, params: dict[int, ClusterParams], store: R
                            .where(F.col("key").isin(list(started))))
             store.commit(f"summaries_{r}")
         sizes_after[r] = {k: (len(v), sum(c[0] for c in v.values())) for k, v in state.items()}
+        if compression is not None:
+            arrived = _union(first_rows + [rows] if due else first_rows)
+            compression.after_round(r, arrived.where((F.col("round_id") == r) & F.col("label").isNull()), state,
+                                    [k for k in ends if boot_round[k] <= r <= ends[k]], [k for k in ends if ends[k] == r])
 
     rounds = _union(round_tables) if round_tables else spark.createDataFrame(
         [], "key BIGINT, round_id INT, point_id STRING, status STRING, label INT, "
             "distance DOUBLE, features ARRAY<DOUBLE>")
 
     # Retained set: every rejected copy, upserted by id (the latest round wins).
-    retained = store.write(upsert_retained(rounds.where(F.col("label").isNull())), "retained")
+    retained = store.write(upsert_retained(rounds.where(F.col("label").isNull()))
+                           if compression is None else compression.retained(), "retained")
 
     if sweep:
         sweep_rows, final_state = sweep_retained_set(retained, state, active, width, store)
@@ -194,11 +197,14 @@ def cluster_chunks(points: DataFrame, params: dict[int, ClusterParams], store: R
                                      F.lit(-1).alias("label"), F.lit(None).cast("double")
                                      .alias("distance"))
 
-    labels = final_labels(rounds, sweep_rows)
+    left_out = sweep_rows.select("key", "point_id", "label")
+    if compression is not None:
+        left_out = left_out.unionByName(compression.members().select("key", "point_id", F.lit(-1).alias("label")))
+    labels = final_labels(rounds, left_out)
 
     covered = {k: r for k, r in (last_round or {}).items() if k in span or k in params and initial is None}
     report = store.write(_report(spark, rounds, sweep_rows, sizes_after, final_state, boot_round, span,
-                                 covered, sweep), "report")
+                                 covered, sweep, compression.sizes if compression else {}), "report")
     columns = ["key", "round_id", "cluster_id", "n", "sum", "sumsq"]
     summaries = (_union(history) if history else summaries_table(spark, {}, {"round_id": 0})).select(*columns)
     return ChunkedRun(labels=labels, report=report, summaries=summaries, rounds=rounds,
@@ -215,11 +221,12 @@ def _union(frames: list[DataFrame]) -> DataFrame:
 
 def _report(spark, rounds: DataFrame, sweep_rows: DataFrame, sizes_after: dict,
             final_state: Summaries, boot_round: dict, span: dict, last_round: dict,
-            sweep: bool) -> DataFrame:
+            sweep: bool, grouped: dict) -> DataFrame:
     """Cumulative counters per model and round, the last round taken after the sweep.
 
     An id stays retained from its first rejection until the sweep, so the
-    retained count after round r is the number of ids first rejected by r.
+    retained count after round r is the number of ids first rejected by r.  Where
+    retained points are grouped, ``grouped`` has the counts of each round instead.
     A model without points has a row of zeros for each round of ``last_round``.
     """
     first_rejected = rounds.where(F.col("label").isNull()).groupBy("key", "point_id").agg(
@@ -238,10 +245,10 @@ def _report(spark, rounds: DataFrame, sweep_rows: DataFrame, sizes_after: dict,
         for r in range(1, last + 1):
             retained += entered.get(key, {}).get(r, 0)
             clusters, points = sizes_after.get(r, {}).get(key, (0, 0)) if r >= boot_round.get(key, 0) else (0, 0)
-            ret = retained
+            groups, members, ret = grouped.get(r, {}).get(key, (0, 0, retained))
             if r == last and sweep:
                 st = final_state.get(key, {})
                 clusters, points = len(st), sum(v[0] for v in st.values())
-                ret = retained - swept_in.get(key, 0)
-            rows.append((key, r, clusters, points, 0, 0, ret))
+                ret -= swept_in.get(key, 0)
+            rows.append((key, r, clusters, points, groups, members, ret))
     return spark.createDataFrame(rows, REPORT_SCHEMA)
