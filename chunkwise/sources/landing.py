@@ -102,8 +102,13 @@ def parsed_lines(files: DataFrame, lines: DataFrame, catalog: DataFrame) -> Data
     Columns: file_id, line_no, dataset_id, path, round_id, line, point_id,
     features, good, width, reason.
     """
+    return parse_lines(landing_lines(files, lines), catalog)
+
+
+def parse_lines(lines: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The non-blank ones of ``file_id, line_no, dataset_id, path, round_id, line``, parsed."""
     cat = F.broadcast(catalog.select("dataset_id", "dims"))
-    ll = landing_lines(files, lines).join(cat, "dataset_id", "left")
+    ll = lines.join(cat, "dataset_id", "left")
     cleaned = ll.withColumn("_c", clean_line(F.col("line"))).where(F.col("_c") != "")
     p = cleaned.withColumn("_p", parse_line(F.col("_c"), F.col("dims")))
     return p.select("file_id", "line_no", "dataset_id", "path", "round_id", "line",
@@ -171,8 +176,8 @@ def text_points(files: DataFrame, lines: DataFrame, catalog: DataFrame,
     return last_line_wins(good, round_col)
 
 
-def scan_folder(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    """Scan a real landing folder into (files, lines) frames of the table shapes.
+def folder_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of every file under ``folder`` with their file, its path in the folder and their place.
 
     The listing is recursive; Spark's file index already skips names that
     start with _ or a dot.  ``line_no`` is the pair (block start, position
@@ -184,16 +189,28 @@ def scan_folder(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]
                    F.col("_metadata.file_path").alias("path"),
                    F.col("_metadata.file_size").alias("size_bytes"),
                    F.col("_metadata.file_modification_time").alias("modified_at"),
-                   F.col("_metadata.file_block_start").alias("_block"),
-                   F.monotonically_increasing_id().alias("_pos")))
+                   F.struct(F.col("_metadata.file_block_start").alias("_block"),
+                            F.monotonically_increasing_id().alias("_pos")).alias("line_no")))
     raw = raw.withColumn("file_id", F.xxhash64("path"))
     prefix = folder.rstrip("/") + "/"
     rel = F.when(F.col("path").startswith("file:" + prefix),
                  F.expr(f"substr(path, {len('file:' + prefix) + 1})")).when(
         F.col("path").startswith(prefix), F.expr(f"substr(path, {len(prefix) + 1})")).otherwise(
         F.col("path"))
-    raw = raw.withColumn("path", rel)
-    lines = raw.withColumn("line_no", F.struct("_block", "_pos"))
+    return raw.withColumn("path", rel)
+
+
+def scan_folder(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Scan a real landing folder into (files, lines) frames of the table shapes."""
+    raw = folder_lines(spark, folder)
     files = raw.groupBy("file_id", "path").agg(F.max("size_bytes").alias("size_bytes"),
                                               F.max("modified_at").alias("modified_at"))
-    return files, lines.select("file_id", "line_no", "line")
+    return files, raw.select("file_id", "line_no", "line")
+
+
+def dataset_of_path(catalog: DataFrame, lines: DataFrame) -> DataFrame:
+    """Add the dataset whose landing folder holds the chunk folder of ``path``; other lines go."""
+    names = catalog.where(F.col("fmt") == "text").select(
+        "dataset_id", F.regexp_extract("landing_path", r"([^/]+)/?$", 1).alias("_folder"))
+    return lines.withColumn("_folder", F.regexp_extract("path", r"(?:^|/)([^/]+)/chunk_[0-9]+/", 1)).join(
+        F.broadcast(names), "_folder").drop("_folder")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from chunkwise.__main__ import main
 from chunkwise.jobs.clustering import rand_index
+from chunkwise.jobs.landing_folder import cluster_landing_folder
 from chunkwise.jobs.vector_jobs import approx_distinct_ids_per_round
 from chunkwise.sources import landing, tables
 from chunkwise.sources.sinks import read_assignments, write_assignments
@@ -67,3 +68,28 @@ def test_folder_to_files(spark, tmp_path):
     assert len(report) == 1 and report[0][0].startswith("round_id,") and len(report[0]) == 3
     bad = [json.loads(line) for f in (tmp_path / "bad").glob("*.json") for line in f.read_text().splitlines()]
     assert [b["line"] for b in bad] == ["broken line"] * 2
+
+
+def test_folders_of_several_datasets(spark, tmp_path):
+    """Made-up files: the second dataset starts and ends with rounds of bad lines only; markers and unknown folders don't count."""
+    files = {"a/chunk_0001/x.csv": "1,0,0\n2,0,1\n3,1,0\n4,1,1\n", "a/chunk_0003/y/x.csv": "5,0,0\r\n\n6,900,nan\n7,900,900",
+             "a/chunk_0004/x.csv": "\n  \n", "b/chunk_0001/x.csv": "name,value\n", "b/chunk_0002/x.csv": "1,5\n2,6\n3,7\nrest\n",
+             "b/chunk_0003/x.csv": "8\n9,1,2\n", "b/chunk_0004/_SUCCESS": "no point", "c/chunk_0001/x.csv": "1,1\n"}
+    for name, text in files.items():
+        path = tmp_path / "in" / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(text.encode())
+    catalog = spark.createDataFrame([(1, "text", 2, 1, "in/a/"), (2, "text", 1, 1, "in/b"), (3, "vector", 1, 1, "in/c/")],
+                                    "dataset_id BIGINT, fmt STRING, dims INT, n_cluster INT, landing_path STRING")
+    out = [str(tmp_path / name) for name in ("labels", "report", "bad")]
+    rows = cluster_landing_folder(spark, str(tmp_path / "in"), catalog, *out).orderBy("dataset_id", "round_id").collect()
+    assert [(r["dataset_id"], r["round_id"], r["n_bad_lines"]) for r in rows] == [(1, 1, 0), (1, 3, 1), (2, 1, 1), (2, 2, 1), (2, 3, 2)]
+    assert list(rows[2])[2:] == [0, 0, 0, 0, 0, 1]  # no good line so far
+    for r in (rows[1], rows[4]):
+        assert r["nof_point_discard"] + r["nof_point_retained"] == {1: 6, 2: 3}[r["dataset_id"]]
+    labels = read_assignments(spark, out[0]).collect()
+    assert sorted((r["dataset_id"], r["point_id"]) for r in labels) == [(1, i) for i in "123457"] + [(2, i) for i in "123"]
+    reasons = [(r["path"], r["reason"]) for r in spark.read.json(out[2]).collect()]
+    assert sorted(reasons) == [("a/chunk_0003/y/x.csv", "not_finite"), ("b/chunk_0001/x.csv", "bad_number"),
+                               ("b/chunk_0002/x.csv", "no_fields"), ("b/chunk_0003/x.csv", "no_fields"),
+                               ("b/chunk_0003/x.csv", "wrong_dimension")]
