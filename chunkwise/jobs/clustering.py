@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 from chunkwise.jobs.common import (dataset_params, keyed, round_counts, text_points,
                                    vector_points)
 from chunkwise.operators.absorb import summaries_table
+from chunkwise.operators.batch_scoring import assign
 from chunkwise.operators.coreset import core_set_seeds
-from chunkwise.operators.kmedians import assign, farthest_first_seeds, kmedians
+from chunkwise.operators.kmedians import farthest_first_seeds, kmedians
 from chunkwise.operators.profile import coordinate_profile
-from chunkwise.operators.small import centers_frame, collect_small, local_frame
+from chunkwise.operators.small import collect_small, local_frame
 from chunkwise.params import ClusterParams, iteration_budget, seed_count
 from chunkwise.plans.bootstrap import Bootstrap
 from chunkwise.plans.chunked import REPORT_SCHEMA, ChunkedRun, cluster_chunks
@@ -165,9 +166,7 @@ def choose_k_sweep(spark: SparkSession, root: str) -> DataFrame:
     seeds = farthest_first_seeds(runs, counts)
     initial = {k: {i: c for i, (_, c) in enumerate(s)} for k, s in seeds.items()}
     km = kmedians(runs, initial, budgets)
-    cen = centers_frame(spark, km.centers).groupBy("key").agg(F.array_sort(F.collect_list(
-        F.struct("cluster_id", "center"))).alias("clusters"))
-    m = assign(runs, cen)
+    m = assign(runs, km.centers)
     g = m.groupBy("key").agg(F.countDistinct("cluster_id").cast("int").alias("clusters"),
                              F.sum("l1").alias("cost"))
     return g.select((F.floor(F.col("key") / 100)).cast("bigint").alias("dataset_id"),

@@ -14,8 +14,8 @@ from chunkwise.jobs.common import (DEDUP_POINTS_CTE, SNAPSHOT_CTE, dataset_param
                                    round_counts)
 from chunkwise.jobs.common import vector_points as common_vector_points
 from chunkwise.operators import model as model_ops
-from chunkwise.operators.absorb import (accepted_delta, model_frame, radius_of, score_batch,
-                                        summaries_table)
+from chunkwise.operators.absorb import accepted_delta, radius_of, summaries_table
+from chunkwise.operators.batch_scoring import score_in_batches
 from chunkwise.operators.covariance import covariances, pair_sums
 from chunkwise.operators.scoring import (nearest_cluster, nearest_two, pairwise_distances,
                                          score_points)
@@ -225,8 +225,7 @@ def absorb_batch(spark: SparkSession, root: str) -> DataFrame:
     store = RunStore(spark, "absorb-batch")
     batch = keyed(common_vector_points(spark, root)).where(F.col("round_id") == 2).select(
         "key", "point_id", "features")
-    model = model_frame(spark, state, radius_of(params), keys=set(state))
-    scored = store.write(score_batch(batch, model), "scored")
+    scored = store.write(score_in_batches(batch, state, radius_of(params)), "scored")
     updated = add_summaries(state, accepted_delta(scored, max_width(params)))
     store.write(summaries_table(spark, updated), "summaries")
     return scored.select(F.col("key").alias("dataset_id"), "point_id",

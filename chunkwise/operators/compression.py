@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from chunkwise.functions.hashing import seeded_hash
 from chunkwise.operators.absorb import summaries_of
-from chunkwise.operators.kmedians import assign, center_arrays, farthest_first_seeds, kmedians
-from chunkwise.operators.small import Summaries, centers_frame, collect_small, local_frame
+from chunkwise.operators.batch_scoring import assign
+from chunkwise.operators.kmedians import farthest_first_seeds, kmedians
+from chunkwise.operators.small import Summaries, collect_small, local_frame
 from chunkwise.params import ClusterParams, iteration_budget, seed_count
 from chunkwise.plans.store import RunStore
 
@@ -46,7 +47,7 @@ def compress(points: DataFrame, params: dict[int, ClusterParams], store: RunStor
     chosen = farthest_first_seeds(pts, {k: seed_count(params[k].k, 1.0, size) for k, size in n.items()})
     budgets = {k: params[k].max_iter or iteration_budget(params[k].dims, size, params[k].k) for k, size in n.items()}
     found = kmedians(pts, {k: {i: c for i, (_, c) in enumerate(s)} for k, s in chosen.items()}, budgets)
-    assigned = store.write(assign(pts, center_arrays(centers_frame(spark, found.centers))), f"{name}_assigned")
+    assigned = store.write(assign(pts, found.centers), f"{name}_assigned")
 
     width = max((params[k].dims for k in n), default=1)
     summaries = {k: {c: s for c, s in groups.items() if s[0] >= LEAST_MEMBERS}

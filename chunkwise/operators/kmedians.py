@@ -12,13 +12,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chunkwise.functions.distance import euclidean, manhattan
+from chunkwise.functions.distance import euclidean
+from chunkwise.operators.batch_scoring import assign
 from chunkwise.operators.quantiles import exact_median, exploded_coordinates
-from chunkwise.operators.small import (CENTER_SCHEMA, Centers, centers_frame, collect_small,
-                                       local_frame)
+from chunkwise.operators.small import CENTER_SCHEMA, Centers, collect_small, local_frame
 
 
 def farthest_first_seeds(sample: DataFrame, counts: dict[int, int]) -> dict[int, list[tuple]]:
@@ -70,24 +70,6 @@ class KMediansResult:
     iterations: dict[int, int]
 
 
-def assign(points: DataFrame, centers: DataFrame) -> DataFrame:
-    """Add ``cluster_id`` and ``l1`` of the nearest center by L1 distance (ties: lowest id).
-
-    ``centers`` has ``key, clusters: array<struct<cluster_id, center>>``.
-    """
-    best = F.array_min(F.transform(F.col("clusters"), lambda c: F.struct(
-        manhattan(F.col("features"), c["center"]).alias("l1"),
-        c["cluster_id"].alias("cluster_id"))))
-    return points.join(F.broadcast(centers), "key").withColumn("_b", best).select(
-        *points.columns, F.col("_b.cluster_id").alias("cluster_id"), F.col("_b.l1").alias("l1"))
-
-
-def center_arrays(frame: DataFrame) -> DataFrame:
-    """One row per model key with ``clusters``: its centers, as :func:`assign` takes them."""
-    return frame.groupBy("key").agg(F.array_sort(F.collect_list(
-        F.struct("cluster_id", "center"))).alias("clusters"))
-
-
 def kmedians(sample: DataFrame, initial: Centers, budgets: dict[int, int],
              with_trace: bool = False) -> KMediansResult:
     """k-medians: L1 assignment, then coordinate-wise exact median update.
@@ -96,7 +78,6 @@ def kmedians(sample: DataFrame, initial: Centers, budgets: dict[int, int],
     ``budgets[key]`` is the model's iteration count T.  Empty clusters keep
     their center.
     """
-    spark: SparkSession = sample.sparkSession
     current = {k: dict(v) for k, v in initial.items()}
     previous: Centers = {}
     trace: dict[int, list[tuple]] = {k: [] for k in initial}
@@ -111,13 +92,10 @@ def kmedians(sample: DataFrame, initial: Centers, budgets: dict[int, int],
         if not active:
             break
         act = set(active)
-        cur = center_arrays(centers_frame(spark, current, act))
-        assigned = assign(sample, cur)
+        assigned = assign(sample, {k: current[k] for k in act})
         if with_trace:
             if t > 1:
-                prev = center_arrays(centers_frame(spark, previous, act)).withColumnRenamed(
-                    "clusters", "_prev")
-                p = assign(sample, prev.withColumnRenamed("_prev", "clusters")).select(
+                p = assign(sample, {k: previous[k] for k in act}).select(
                     "key", "point_id", F.col("cluster_id").alias("_pc"))
                 stats = assigned.join(p, ["key", "point_id"]).groupBy("key").agg(
                     F.sum("l1").alias("cost"),

@@ -56,9 +56,3 @@ def add_summaries(state: Summaries, delta: Summaries) -> Summaries:
             else:
                 tgt[cid] = (n, list(s), list(q))
     return out
-
-
-def centers_frame(spark: SparkSession, centers: Centers, keys=None) -> DataFrame:
-    rows = [(k, cid, c) for k, cl in centers.items() if keys is None or k in keys
-            for cid, c in sorted(cl.items())]
-    return local_frame(spark, rows, CENTER_SCHEMA)

@@ -26,12 +26,11 @@ from pyspark.sql import functions as F
 
 from chunkwise.functions.distance import mahalanobis
 from chunkwise.functions.hashing import in_fraction, seeded_hash
-from chunkwise.operators.absorb import (accepted_delta, model_frame, radius_of, score_batch,
-                                        summaries_of)
-from chunkwise.operators.kmedians import KMediansResult, assign, farthest_first_seeds, kmedians
+from chunkwise.operators.absorb import accepted_delta, model_frame, radius_of, summaries_of
+from chunkwise.operators.batch_scoring import assign, score_in_batches
+from chunkwise.operators.kmedians import KMediansResult, farthest_first_seeds, kmedians
 from chunkwise.operators.profile import screen
-from chunkwise.operators.small import (Summaries, add_summaries, centers_frame, collect_small,
-                                       local_frame)
+from chunkwise.operators.small import Summaries, add_summaries, collect_small, local_frame
 from chunkwise.params import ClusterParams, iteration_budget, seed_count
 from chunkwise.plans.store import RunStore
 
@@ -138,10 +137,7 @@ class Bootstrap:
     def memberships(self) -> DataFrame:
         """``key, point_id, hash, features, cluster_id, l1``: the last k-medians assignment."""
         if "members" not in self._cache:
-            centers = centers_frame(self.spark, self.kmedians().centers)
-            cen = centers.groupBy("key").agg(F.array_sort(F.collect_list(
-                F.struct("cluster_id", "center"))).alias("clusters"))
-            self._cache["members"] = self.store.write(assign(self.sample(), cen), "memberships")
+            self._cache["members"] = self.store.write(assign(self.sample(), self.kmedians().centers), "memberships")
         return self._cache["members"]
 
     # 5. Rank and relabel ------------------------------------------------------
@@ -197,8 +193,8 @@ class Bootstrap:
         if "dissolved" not in self._cache:
             minor = self.trimmed().where(F.col("label").isNull()).select(
                 "key", "point_id", "features")
-            model = model_frame(self.spark, self.kept_summaries(), radius_of(self.params))
-            self._cache["dissolved"] = self.store.write(score_batch(minor, model), "dissolved")
+            self._cache["dissolved"] = self.store.write(
+                score_in_batches(minor, self.kept_summaries(), radius_of(self.params)), "dissolved")
         return self._cache["dissolved"]
 
     def after_dissolve(self) -> Summaries:
@@ -216,8 +212,8 @@ class Bootstrap:
             self.sample()
             rest = self.screened().where(~F.col("is_outlier") & ~self._cache["in_km"]).select(
                 "key", "point_id", "features")
-            model = model_frame(self.spark, self.after_dissolve(), radius_of(self.params))
-            self._cache["rest"] = self.store.write(score_batch(rest, model), "rest")
+            self._cache["rest"] = self.store.write(
+                score_in_batches(rest, self.after_dissolve(), radius_of(self.params)), "rest")
         return self._cache["rest"]
 
     def state(self) -> Summaries:

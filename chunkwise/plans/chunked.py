@@ -26,7 +26,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chunkwise.operators.absorb import accepted_delta, model_frame, radius_of, score_batch, summaries_table
+from chunkwise.operators.absorb import accepted_delta, radius_of, summaries_table
+from chunkwise.operators.batch_scoring import score_in_batches
 from chunkwise.operators.small import (SUMMARY_SCHEMA, Summaries, add_summaries, collect_small, local_frame,
                                        summaries_from_rows)
 from chunkwise.params import ClusterParams
@@ -73,9 +74,7 @@ def absorb_round(batch: DataFrame, state: Summaries, radius: dict[int, float], w
     the updated state.  The scored round is written to ``store`` so the
     summaries and the rows come from one pass over the points.
     """
-    keys = {k for k, v in state.items() if v}
-    model = model_frame(batch.sparkSession, state, radius, keys=keys)
-    scored = store.write(score_batch(batch, model), name)
+    scored = store.write(score_in_batches(batch, state, radius), name)
     return _round_rows(scored), add_summaries(state, accepted_delta(scored, width))
 
 
@@ -86,8 +85,7 @@ def sweep_retained_set(retained: DataFrame, state: Summaries, params: dict, widt
     Returns ``key, point_id, round_id, label (-1 when still retained), distance``
     and the state with the swept-in points added.
     """
-    final_model = model_frame(retained.sparkSession, state, radius_of(params, "final_alpha"))
-    swept = store.write(score_batch(retained, final_model), name)
+    swept = store.write(score_in_batches(retained, state, radius_of(params, "final_alpha")), name)
     rows = swept.select("key", "point_id", "round_id",
                         F.when(F.col("accepted"), F.col("cluster_id")).otherwise(
                             F.lit(-1)).alias("label"), "distance")

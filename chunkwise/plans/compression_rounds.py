@@ -18,7 +18,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chunkwise.operators.absorb import accepted_delta, model_frame, radius_of, score_batch, summaries_table
+from chunkwise.operators.absorb import accepted_delta, radius_of, summaries_table
+from chunkwise.operators.batch_scoring import score_in_batches
 from chunkwise.operators.compression import compress
 from chunkwise.operators.small import Summaries, add_summaries, collect_small, local_frame
 from chunkwise.params import ClusterParams
@@ -55,13 +56,12 @@ class CompressionRounds:
         """
         spark, store, width = rejected.sparkSession, self.store, max_width(self.params)
         held = upsert_retained(self._open.unionByName(rejected.select(*POINT_COLUMNS)))
-        near_clusters = model_frame(spark, clusters, radius_of(self.params, "final_alpha"), keys=set(keys))
-        scored = store.write(score_batch(held, near_clusters), f"retained_scored_{r}")
+        near = {k: clusters.get(k, {}) for k in keys}
+        scored = store.write(score_in_batches(held, near, radius_of(self.params, "final_alpha")), f"retained_scored_{r}")
         far = scored.where(~F.col("accepted")).select(*POINT_COLUMNS)
 
         known = F.col("key").isin(list(self.state))
-        offered = store.write(score_batch(far.where(known), model_frame(spark, self.state, radius_of(self.params))),
-                              f"compression_scored_{r}")
+        offered = store.write(score_in_batches(far.where(known), self.state, radius_of(self.params)), f"compression_scored_{r}")
         left = far.where(~known).unionByName(offered.where(~F.col("accepted")).select(*POINT_COLUMNS))
         found = compress(left, self.params, store, f"compression_new_{r}")
 

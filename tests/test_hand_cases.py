@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from chunkwise.functions.distance import euclidean, mahalanobis, root_manhattan
 from chunkwise.operators.absorb import model_frame, radius_of, score_batch, summaries_of
-from chunkwise.operators.kmedians import assign, farthest_first_seeds, kmedians
+from chunkwise.operators.batch_scoring import assign
+from chunkwise.operators.kmedians import farthest_first_seeds, kmedians
 from chunkwise.operators.profile import screen
 from chunkwise.operators.quantiles import exact_median
 from chunkwise.operators.scoring import nearest_cluster
@@ -147,10 +148,7 @@ def test_singleton_cluster_scales_by_a_million(spark):
 
 def test_nearest_center_tie_goes_to_first(spark):
     pts = one_d(spark, [1])
-    centers = spark.createDataFrame(
-        [(1, [(0, [0.0]), (1, [2.0])])],
-        "key BIGINT, clusters ARRAY<STRUCT<cluster_id: INT, center: ARRAY<DOUBLE>>>")
-    assert assign(pts, centers).first()["cluster_id"] == 0
+    assert assign(pts, {1: {1: [2.0], 0: [0.0]}}).first()["cluster_id"] == 0
 
 
 def test_final_label_rule(spark):
