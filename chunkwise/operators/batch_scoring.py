@@ -29,32 +29,31 @@ def moments_of(clusters: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.array(ids, np.int32), mean, np.maximum(SIGMA_FLOOR, np.sqrt(np.maximum(0.0, variance)))
 
 
-def nearest_of(points: np.ndarray, ids: np.ndarray, center: np.ndarray, scale: np.ndarray | None
-               ) -> tuple[np.ndarray, np.ndarray]:
-    """Nearest cluster and distance of every row of ``points``; ties go to the lowest id.
+def _with_nearest(points: DataFrame, models: dict[int, tuple], distance_name: str) -> DataFrame:
+    """Add ``cluster_id`` and the distance, given ids, centers and scales of each key; other keys' rows go.
 
-    With a ``scale`` the distance is Mahalanobis, without one L1.
+    With scales the distance is Mahalanobis, without them L1.  All that the tasks call is
+    defined in here, so that it travels with the plan and executors need no copy of this package.
     """
-    columns = np.ascontiguousarray(points.T)
-    best, label = np.full(len(points), np.inf), np.full(len(points), ids[0])
-    for i, c in enumerate(ids):
-        distance = np.zeros(len(points))
-        for j, x in enumerate(columns):
-            z = x - center[i, j]
-            if scale is None:
-                distance += np.abs(z)
-            else:
-                z /= scale[i, j]
-                distance += z * z
-        if scale is not None:
-            distance = np.sqrt(distance)
-        closer = distance < best
-        best[closer], label[closer] = distance[closer], c
-    return label, best
-
+    def nearest_of(points, ids, center, scale):
+        """Nearest cluster and distance of every row of ``points``; ties go to the lowest id."""
+        columns = np.ascontiguousarray(points.T)
+        best, label = np.full(len(points), np.inf), np.full(len(points), ids[0])
+        for i, c in enumerate(ids):
+            distance = np.zeros(len(points))
+            for j, x in enumerate(columns):
+                z = x - center[i, j]
+                if scale is None:
+                    distance += np.abs(z)
+                else:
+                    z /= scale[i, j]
+                    distance += z * z
+            if scale is not None:
+                distance = np.sqrt(distance)
+            closer = distance < best
+            best[closer], label[closer] = distance[closer], c
+        return label, best
 
-def _with_nearest(points: DataFrame, models: dict[int, tuple], distance_name: str) -> DataFrame:
-    """Add ``cluster_id`` and the distance, given ids, centers and scales of each key; other keys' rows go."""
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys = batch["key"].to_numpy(zero_copy_only=False)
