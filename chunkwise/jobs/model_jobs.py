@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chunkwise.jobs.clustering import all_points, run_all_chunks, run_all_configs
-from chunkwise.jobs.common import dataset_params, round_counts, text_points, vector_points
+from chunkwise.jobs.common import dataset_params, round_counts
 from chunkwise.operators.absorb import radius_of, summaries_table
 from chunkwise.operators.compression import compress
 from chunkwise.operators.matching import match_clusters, next_ids
@@ -97,11 +97,10 @@ def publish_retrained_model(spark: SparkSession, root: str, registry: ModelRegis
 
 def rank_run_configs(spark: SparkSession, root: str) -> DataFrame:
     """Every requested run with its counts, its silhouette and its rank among the runs of its dataset."""
-    labels = run_all_configs(spark, root).labels.withColumnRenamed("key", "run_id")
+    run = run_all_configs(spark, root)
+    labels = run.labels.withColumnRenamed("key", "run_id")
     runs = tables.run_configs(spark, root).select("run_id", "dataset_id")
-    columns = ["dataset_id", "point_id", "round_id", "features"]
-    points = vector_points(spark, root).select(*columns).unionByName(text_points(spark, root).select(*columns))
-    latest = points.groupBy("dataset_id", "point_id").agg(F.max(F.struct("round_id", "features")).alias("last"))
+    latest = run.dataset_points.groupBy("dataset_id", "point_id").agg(F.max(F.struct("round_id", "features")).alias("last"))
     clustered = labels.where(F.col("cluster_id") >= 0).join(F.broadcast(runs), "run_id").join(
         latest, ["dataset_id", "point_id"]).select(F.col("run_id").alias("key"), "cluster_id", "last.features")
     store = RunStore(spark, "rank-runs")

@@ -8,11 +8,16 @@ nothing, however large it is.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chunkwise.functions.distance import squared_euclidean
-from chunkwise.operators.scoring import attach_model
+from chunkwise.operators.batch_scoring import matrix_of_rows
+from chunkwise.operators.small import collect_small
 from chunkwise.operators.summary import bounded_broadcast, summarize
 
 
@@ -32,17 +37,39 @@ def silhouette(points: DataFrame, width: int) -> DataFrame:
         "key", "cluster_id", "n", F.transform("sum", lambda s: s / F.col("n")).alias("mean"))
     spread = near.join(bounded_broadcast(means), ["key", "cluster_id"]).groupBy("key", "cluster_id").agg(
         F.avg(squared_euclidean(F.col("features"), F.col("mean"))).alias("spread"))
-    clusters = means.join(spread, ["key", "cluster_id"]).groupBy("key").agg(
-        F.collect_list(F.struct("cluster_id", "n", "mean", "spread")).alias("clusters")).where(F.size("clusters") > 1)
-
-    to_all = F.transform("clusters", lambda c: F.struct(
-        c["cluster_id"].alias("cluster_id"), c["n"].alias("n"),
-        (squared_euclidean(F.col("features"), c["mean"]) + c["spread"]).alias("d")))
-    scored = attach_model(near, clusters, ["key"]).select("key", "cluster_id", to_all.alias("d"))
-    own = F.filter("d", lambda c: c["cluster_id"] == F.col("cluster_id"))[0]
-    b = F.array_min(F.transform(F.filter("d", lambda c: c["cluster_id"] != F.col("cluster_id")), lambda c: c["d"]))
-    scored = scored.select("key", own.alias("own"), b.alias("b"))
-    a = F.col("own.d") * F.col("own.n") / (F.col("own.n") - 1)  # the point itself is at distance 0
-    score = F.when((F.col("own.n") == 1) | (F.greatest(F.col("own.d"), F.col("b")) == 0), F.lit(0.0)).otherwise(
-        (F.col("b") - a) / F.greatest(a, F.col("b")))
-    return scored.groupBy("key").agg(F.avg(score).alias("silhouette"))
+    models: dict[int, list] = {}
+    for r in collect_small(means.join(spread, ["key", "cluster_id"])):
+        models.setdefault(r["key"], []).append((r["cluster_id"], r["n"], r["mean"], r["spread"]))
+    scores = _scores(near, {key: tuple(np.array(column) for column in zip(*clusters, strict=True))
+                            for key, clusters in models.items() if len(clusters) > 1})
+    return scores.groupBy("key").agg(F.avg("score").alias("silhouette"))
+
+
+def _scores(points: DataFrame, models: dict[int, tuple]) -> DataFrame:
+    """``key, score`` of every point whose model has ids, sizes, means and spreads of several clusters."""
+    matrix_of = matrix_of_rows()
+
+    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys, labels = (batch[c].to_numpy(zero_copy_only=False) for c in ("key", "cluster_id"))
+            score = np.zeros(len(keys))
+            for key in np.unique(keys).tolist():
+                ids, sizes, means, spreads = models[key]
+                rows = np.flatnonzero(keys == key)
+                columns = np.ascontiguousarray(matrix_of(batch["features"], rows, means.shape[1]).T)
+                own, n, other = np.zeros(len(rows)), np.zeros(len(rows)), np.full(len(rows), np.inf)
+                for c, size, mean, spread in zip(ids, sizes, means, spreads, strict=True):
+                    distance = np.zeros(len(rows))
+                    for x, m in zip(columns, mean, strict=True):
+                        distance += (x - m) * (x - m)
+                    distance += spread
+                    member = labels[rows] == c
+                    own[member], n[member] = distance[member], size
+                    other[~member] = np.minimum(other, distance)[~member]
+                a = own * n / np.maximum(n - 1, 1)  # the point itself is at distance 0
+                flat = (n == 1) | (np.maximum(own, other) == 0)
+                score[rows] = np.where(flat, 0.0, (other - a) / np.where(flat, 1.0, np.maximum(a, other)))
+            yield pa.RecordBatch.from_arrays([batch["key"], pa.array(score)], names=["key", "score"])
+
+    return points.where(F.col("key").isin(list(models))).select("key", "cluster_id", "features").mapInArrow(
+        scored, "key BIGINT, score DOUBLE")
