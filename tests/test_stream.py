@@ -169,3 +169,8 @@ def test_rerun_goes_on_after_the_last_committed_round(spark, monkeypatch):
     for name in ("labels", "report", "summaries"):
         rows = [sorted(map(str, getattr(run, name).collect())) for run in (whole, again)]
         assert rows[0] == rows[1]
+
+
+def test_a_larger_backlog_takes_no_more_batches():
+    assert [chunk_stream.files_per_trigger(n) for n in (0, 4, 12, 13, 1200)] == [1, 1, 1, 2, 100]
+    assert chunk_stream.files_per_trigger(9, least=8) == 8
