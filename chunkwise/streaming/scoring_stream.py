@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from chunkwise.operators.scoring import score_points
+from chunkwise.operators.small import collect_small
 from chunkwise.sources.vectors import failure_reason
 
 KEY = ["dataset_id", "round_id", "point_id"]
@@ -28,7 +29,8 @@ class ScoringStream:
     def __init__(self, spark: SparkSession, model: DataFrame, catalog: DataFrame,
                  state_dir: str, alpha: float = 4.0):
         self.spark = spark
-        self.model = model  # dataset_id, clusters: one row per dataset
+        # dataset_id, clusters: one row per dataset, read once for all micro-batches
+        self.model = spark.createDataFrame(collect_small(model), model.schema)
         self.catalog = catalog.select("dataset_id", "dims", F.lit(True).alias("_known"))
         self.state_dir = state_dir
         self.alpha = alpha

@@ -2,8 +2,13 @@
 
 import random
 
+from pyspark.sql import functions as F
+
+from chunkwise.functions.distance import nearest
 from chunkwise.operators.absorb import model_frame, score_batch
 from chunkwise.operators.batch_scoring import score_in_batches
+from chunkwise.operators.scoring import nearest_cluster
+from chunkwise.operators.summary import model_arrays
 
 
 def test_equals_array_expressions(spark):
@@ -22,3 +27,23 @@ def test_equals_array_expressions(spark):
     assert got == {x["point_id"]: tuple(x) for x in score_batch(points, model_frame(spark, state, radius)).collect()}
     assert len(got) == 403 and got["tie"][3] == 1
     assert score_in_batches(points.limit(0), state, radius).count() == 0
+
+
+def test_saved_models_score_as_the_expressions_do(spark):
+    """Null values, an array of another width, NaN and ties in a saved model; both metrics."""
+    schema = "key BIGINT, cluster_id INT, n BIGINT, sum ARRAY<DOUBLE>, sumsq ARRAY<DOUBLE>"
+    nan = float("nan")
+    model = model_arrays(spark.createDataFrame([
+        (1, 2, 4, [4.0, 0.0], [8.0, 4.0]), (1, 1, 4, [-4.0, 0.0], [8.0, 4.0]), (1, 0, 1, [nan, 1.0], [1.0, 1.0]),
+        (2, 5, 2, [1.0, None], [1.0, 1.0]), (2, 4, 2, [1.0, 1.0], [1.0, 1.0]), (3, 1, 2, [1.0, 1.0], [None, 1.0]),
+        (4, 1, 2, [1.0], [1.0]), (4, 0, 2, [1.0, 1.0], [1.0, 1.0]), (5, 3, 2, [nan, 1.0], [1.0, 1.0]), (5, 6, 2, [nan, 1.0], [1.0, 1.0])],
+        schema), ["key"], with_center=True)
+    r = random.Random(3)
+    rows = [(k, f"{k}-{i}", [r.uniform(-3, 3), r.uniform(-3, 3)]) for k in range(1, 7) for i in range(20)] + [(1, "tie", [0.0, 2.0])]
+    points = spark.createDataFrame(rows, "key BIGINT, point_id STRING, features ARRAY<DOUBLE>").repartition(3)
+    for metric in ("mahalanobis", "root_manhattan"):
+        best = nearest(F.col("features"), F.col("clusters"), metric)
+        expected = points.join(model, "key").select("point_id", best["cluster_id"].alias("cluster_id"), best["distance"].alias("distance"))
+        got = nearest_cluster(points, model, ["key"], metric).select("point_id", "cluster_id", "distance")
+        assert sorted(map(str, got.collect())) == sorted(map(str, expected.collect()))
+        assert got.count() == 101
