@@ -146,6 +146,35 @@ def test_bad_row_opens_a_round_for_later_batches(spark):
         ("null_features", 1), ("wrong_dimension", 1)}
 
 
+def test_rounds_of_different_numbers_close_in_one_pass(spark, monkeypatch):
+    """Models that close different rounds in a batch are scored together, with the results of the batch job."""
+    absorb, passes = chunk_stream.absorb_round, []
+
+    def counted(*args):
+        passes.append(args[-1])
+        return absorb(*args)
+
+    monkeypatch.setattr(chunk_stream, "absorb_round", counted)
+    work, rng, batches = tempfile.mkdtemp(prefix="run-", dir="/tmp"), np.random.default_rng(5), []
+    for rounds in ({21: 1, 22: 1}, {21: 2, 22: 3}, {21: 3, 22: 7}):
+        batches.append([(f"{r}-{i}" if i else "far", key, r, [float(v) for v in rng.integers(0, 3) * 400 + rng.integers(0, 20, 2)]
+                         if i else [9e4, float(r)], None, 1000 * r + 100 * (key - 21) + i)
+                        for key, r in rounds.items() for i in range(60)])
+    params = {k: ClusterParams(key=k, dims=2, k=3, max_iter=4) for k in (21, 22)}
+    stream = vector_stream(spark, spark.createDataFrame([(21, 2), (22, 2)], CATALOG), params, os.path.join(work, "state"))
+    for i, rows in enumerate(batches):
+        stream.process_batch(spark.createDataFrame(rows, VECTOR_SCHEMA), i)
+    out = stream.finalize(os.path.join(work, "final"))
+    assert len(passes) == 2  # one for rounds 2 and 3, one for the open rounds 3 and 7
+
+    pts = spark.createDataFrame([(r[1], r[2], r[0], r[3]) for b in batches for r in b],
+                                "key BIGINT, round_id INT, point_id STRING, features ARRAY<DOUBLE>")
+    batch = cluster_chunks(pts, params, RunStore(spark, "test-one-pass"))
+    assert sorted(map(tuple, out["labels"].collect())) == sorted(map(tuple, batch.labels.collect()))
+    expected = {tuple(r) for r in batch.report.collect() if (r["key"], r["round_id"]) in {(p[1], p[2]) for b in batches for p in b}}
+    assert set(map(tuple, out["report"].collect())) == expected
+
+
 def test_rerun_goes_on_after_the_last_committed_round(spark, monkeypatch):
     rng = np.random.default_rng(1)
     pts = spark.createDataFrame([(1, r, f"{r}-{i}", [float(rng.integers(0, 4) * 50 + rng.integers(0, 9))] * 2)
