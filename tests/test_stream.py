@@ -14,7 +14,7 @@ from chunkwise.plans.chunked import cluster_chunks
 from chunkwise.plans.store import RunStore
 from chunkwise.streaming import chunk_stream
 from chunkwise.streaming.vector_stream import (VECTOR_SCHEMA, quarantine_counts, read_vector_stream, run_stream,
-                                               vector_stream, with_effective_round)
+                                               vector_prepare, vector_stream, with_effective_round)
 
 CATALOG = "dataset_id BIGINT, dims INT"
 
@@ -203,3 +203,14 @@ def test_rerun_goes_on_after_the_last_committed_round(spark, monkeypatch):
 def test_a_larger_backlog_takes_no_more_batches():
     assert [chunk_stream.files_per_trigger(n) for n in (0, 4, 12, 13, 1200)] == [1, 1, 1, 2, 100]
     assert chunk_stream.files_per_trigger(9, least=8) == 8
+
+
+def test_one_scan_finds_the_rounds_that_a_batch_opens(spark):
+    """Late rows join the open round; a row without a round opens none."""
+    catalog = spark.createDataFrame([(21, 2), (22, 2)], CATALOG)
+    rows = [("a", 21, 1, [1.0, 2.0], None, 1), ("b", 21, 3, None, None, 2), ("c", 21, 2, [1.0, 2.0], None, 3),
+            ("d", 22, None, [1.0, 2.0], None, 4)]
+    staged, quarantine, reached = vector_prepare(catalog)(spark.createDataFrame(rows, VECTOR_SCHEMA), {22: 4})
+    assert reached == {21: 3, 22: 4}
+    assert sorted((r["point_id"], r["round_id"]) for r in staged.collect()) == [("a", 1), ("c", 3), ("d", 4)]
+    assert [r["point_id"] for r in quarantine.collect()] == ["b"]
