@@ -21,3 +21,12 @@ def test_plain_and_other_lines(spark, line, plain, features, reason):
     row = spark.createDataFrame([(line,)], "line STRING").select(clean_line(F.col("line")).alias("c")).select(
         F.col("c").rlike(PLAIN_LINE_PATTERN).alias("plain"), parse_line(F.col("c"), F.lit(2)).alias("p")).first()
     assert (row["plain"], row["p"]["features"], row["p"]["reason"]) == (plain, features, reason)
+
+
+def test_plain_lines_are_not_judged_field_by_field(spark):
+    lines = spark.createDataFrame([("a, 1.5,-2e1 ",), ("b,1,x",), ("c,nan,1",)], "c STRING")
+    parsed = lines.select(parse_line(F.col("c"), F.lit(2)).alias("p"))
+    assert [(r["p"]["features"], r["p"]["reason"]) for r in parsed.collect()] == [
+        ([1.5, -20.0], None), (None, "bad_number"), (None, "not_finite")]
+    # Spark may evaluate both sides of an OR, but not the branches of a CASE that it doesn't take.
+    assert "OR forall" not in parsed._jdf.queryExecution().optimizedPlan().toString()
